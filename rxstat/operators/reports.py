@@ -154,18 +154,12 @@ def region_change(staged: DataFrame, y0: int = 2021, y1: int = 2025) -> DataFram
         "region_name",
         F.col("_i0").cast("bigint").alias(f"items_{y0}"),
         F.col("_i1").cast("bigint").alias(f"items_{y1}"),
-        sql_round(pct_change(F.col("_i1"), F.col("_i0"), ratio_type()), 1)
-         .alias("items_pct_change"),
+        sql_round(pct_change(F.col("_i1"), F.col("_i0")), 1).alias("items_pct_change"),
         F.round("_c0", 2).cast("decimal(28,2)").alias(f"cost_{y0}"),
         F.round("_c1", 2).cast("decimal(28,2)").alias(f"cost_{y1}"),
         sql_round(pct_change(F.col("_c1"), F.col("_c0")), 1).alias("cost_pct_change"))
 
 
-def ratio_type():
-    from rxstat.functions.numeric import COUNT_DIV
-    return COUNT_DIV
-
-
 def region_monthly(staged: DataFrame) -> DataFrame:
     return totals(staged, "year_month", "year", "region_name") \
         .select("year_month", "year", "region_name", "total_items", "total_cost_gbp",
@@ -210,5 +204,5 @@ def drug_cost_vs_average(staged: DataFrame, n: int = 10) -> DataFrame:
     own = ratio(F.col("_nic"), F.col("_items"))
     return top.select(
         "bnf_chemical_substance", *_measures(),
-        sql_round(F.try_divide(own * F.lit(100), national) - F.lit(100), 1)
+        sql_round(F.try_divide(own * F.lit(100), national).cast("decimal(38,12)") - F.lit(100), 1)
          .alias("pct_above_below_national_avg"))
