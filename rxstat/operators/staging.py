@@ -28,6 +28,11 @@ def allow_list(formulary: DataFrame) -> DataFrame:
     return F.broadcast(formulary.select("bnf_chemical_substance").distinct())
 
 
+def _listed_names(formulary: DataFrame) -> DataFrame:
+    return F.broadcast(formulary.select(F.col("bnf_chemical_substance").alias("_substance"))
+                       .distinct().withColumn("_listed", F.lit(True)))
+
+
 def clean_rows(rows: DataFrame) -> DataFrame:
     """Null out missing tokens, drop incomplete rows, strip region and substance."""
     cleaned = rows.select(
@@ -80,11 +85,10 @@ def stage(rows: DataFrame, formulary: DataFrame) -> DataFrame:
 def stage_audit(rows: DataFrame, formulary: DataFrame) -> DataFrame:
     """Row counts of one staging run: loaded, dropped, filtered, kept and staged."""
     lines = dedupe_lines(rows)
-    listed = allow_list(formulary).withColumn("_listed", F.lit(True))
     flagged = (lines
                .withColumn("_missing", F.greatest(*[is_missing(c) for c in REQUIRED_FIELDS]))
                .withColumn("_substance", strip_ws(F.col("bnf_chemical_substance")))
-               .join(listed, F.col("_substance") == listed["bnf_chemical_substance"], "left")
+               .join(_listed_names(formulary), "_substance", "left")
                .select("_missing", "_substance", F.coalesce("_listed", F.lit(False)).alias("_listed")))
     counts = flagged.agg(
         F.count(F.lit(1)).alias("rows_loaded"),
@@ -102,11 +106,10 @@ def stage_audit(rows: DataFrame, formulary: DataFrame) -> DataFrame:
 def staging_rejects(rows: DataFrame, formulary: DataFrame) -> DataFrame:
     """Rows staging does not keep, with the reason ('missing' or 'not_listed')."""
     lines = dedupe_lines(rows)
-    listed = allow_list(formulary).withColumn("_listed", F.lit(True))
     tagged = (lines
               .withColumn("missing_columns", missing_list(REQUIRED_FIELDS))
               .withColumn("_substance", strip_ws(F.col("bnf_chemical_substance")))
-              .join(listed, F.col("_substance") == listed["bnf_chemical_substance"], "left"))
+              .join(_listed_names(formulary), "_substance", "left"))
     reason = (F.when(F.size("missing_columns") > 0, F.lit("missing"))
                .when(F.col("_listed").isNull(), F.lit("not_listed")))
     return (tagged.select("path", "line_no", reason.alias("reason"), "missing_columns")

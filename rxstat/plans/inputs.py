@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxstat.operators import staging
-from rxstat.plans.sqlbits import LINES_SQL, WITH_EXPLORE, WITH_STAGED
+from rxstat.plans.sqlbits import LINES_SQL, WITH_EXPLORE, WITH_STAGED, is_miss, strip
 from rxstat.sources import landing
 from rxstat.sources.tables import FORMULARY, LANDING_FILES, RAW_ROWS, read_table
 
@@ -74,3 +74,25 @@ SELECT f.path,
 FROM landing_files f
 LEFT JOIN (SELECT path, COUNT(DISTINCT line_no) AS n FROM pca_rows GROUP BY path) c ON f.path = c.path
 """
+
+_FLAGGED = (
+    f"WITH lines AS ({LINES_SQL}), f AS (SELECT path, line_no, "
+    "[" + ", ".join(f"CASE WHEN {is_miss(c)} THEN '{c}' END" for c in
+                    ["year_month", "region_name", "bnf_chemical_substance", "items", "nic"]) + "] AS m, "
+    f"{strip('bnf_chemical_substance')} AS s FROM lines), "
+    "g AS (SELECT path, line_no, list_filter(m, lambda x: x IS NOT NULL) AS missing_columns, "
+    "s IN (SELECT bnf_chemical_substance FROM formulary) AS listed, s FROM f) ")
+
+STAGING_REJECTS_SQL = _FLAGGED + (
+    "SELECT path, line_no, CASE WHEN len(missing_columns) > 0 THEN 'missing' ELSE 'not_listed' END AS reason, "
+    "missing_columns FROM g WHERE len(missing_columns) > 0 OR NOT listed")
+
+STAGE_AUDIT_SQL = _FLAGGED.replace("WITH lines AS", "WITH lines0 AS", 1).replace(
+    "), f AS (", "), lines AS (SELECT * FROM lines0), f AS (", 1) + (
+    f", st AS (SELECT COUNT(*) AS n FROM ({WITH_STAGED.replace('WITH ', 'WITH ', 1)} SELECT * FROM staged)) "
+    "SELECT CAST(COUNT(*) AS BIGINT) AS rows_loaded, "
+    "CAST(COUNT(*) FILTER (WHERE len(missing_columns) > 0) AS BIGINT) AS rows_dropped, "
+    "CAST(COUNT(*) FILTER (WHERE len(missing_columns) = 0 AND NOT listed) AS BIGINT) AS rows_filtered, "
+    "CAST(COUNT(*) FILTER (WHERE len(missing_columns) = 0 AND listed) AS BIGINT) AS rows_kept, "
+    "CAST((SELECT n FROM st) AS BIGINT) AS staged_rows, "
+    "CAST(COUNT(DISTINCT CASE WHEN len(missing_columns) = 0 AND listed THEN s END) AS BIGINT) AS distinct_drugs FROM g")

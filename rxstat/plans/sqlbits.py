@@ -75,12 +75,14 @@ STAGED_BODY_SQL = (
     "SELECT CAST(substr(year_month, 1, 4) AS INTEGER) AS year, "
     "strftime(strptime(year_month, '%Y%m'), '%Y-%m') AS year_month, "
     "region_name, bnf_chemical_substance, "
-    "CAST(trunc(SUM(CAST(items AS DECIMAL(30,8)))) AS BIGINT) AS items, "
-    "CAST(round_even(SUM(CAST(nic AS DECIMAL(30,8))), 2) AS DECIMAL(18,2)) AS nic "
-    f"FROM (SELECT year_month, {title('region_name')} AS region_name, bnf_chemical_substance, "
-    "items, nic FROM clean WHERE year_month IS NOT NULL AND region_name IS NOT NULL "
+    "CAST(trunc(SUM(items)) AS BIGINT) AS items, "
+    "CAST(round_even(SUM(nic), 2) AS DECIMAL(18,2)) AS nic "
+    f"FROM (SELECT year_month, {title('region_name')} AS region_name, bnf_chemical_substance, items, nic "
+    "FROM (SELECT year_month, region_name, bnf_chemical_substance, "
+    "SUM(CAST(items AS DECIMAL(30,8))) AS items, SUM(CAST(nic AS DECIMAL(30,8))) AS nic "
+    "FROM clean WHERE year_month IS NOT NULL AND region_name IS NOT NULL "
     "AND bnf_chemical_substance IS NOT NULL AND items IS NOT NULL AND nic IS NOT NULL "
-    "AND bnf_chemical_substance IN (SELECT bnf_chemical_substance FROM formulary)) k "
+    "AND bnf_chemical_substance IN (SELECT bnf_chemical_substance FROM formulary) GROUP BY 1, 2, 3) p) k "
     "GROUP BY 1, 2, 3, 4"
 )
 
