@@ -24,13 +24,24 @@ def present(c: Column | str) -> Column:
     return F.when(~is_missing(c), c)
 
 
+# Unicode White_Space characters: tab..carriage return, space, next line, no-break space,
+# ogham space mark, en quad..hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space.
+WHITE_SPACE = ["\t", "\n", "\x0b", "\x0c", "\r", " ", "\x85", "\xa0", "\u1680",
+               "\u2000", "\u2001", "\u2002", "\u2003", "\u2004", "\u2005", "\u2006", "\u2007",
+               "\u2008", "\u2009", "\u200a", "\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces...).
 
-    ``trim`` only removes ASCII spaces, so a Unicode-aware regex is used.
+    ``trim`` only removes ASCII spaces, so a Unicode-aware regex is used, and
+    only on values whose first or last character is white space; clean
+    values skip the regex.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    padded = F.substring(c, 1, 1).isin(WHITE_SPACE) | F.substring(c, -1, 1).isin(WHITE_SPACE)
+    return F.when(padded, F.regexp_replace(c, r"(?U)^\s+|\s+$", "")).otherwise(c)
 
 
 def title_case(c: Column | str) -> Column:

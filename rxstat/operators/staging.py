@@ -33,17 +33,26 @@ def _listed_names(formulary: DataFrame) -> DataFrame:
                        .distinct().withColumn("_listed", F.lit(True)))
 
 
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Rows with none of the required fields missing (NULL or a missing token)."""
+    cond = None
+    for c in REQUIRED_FIELDS:
+        ok = ~is_missing(c)
+        cond = ok if cond is None else cond & ok
+    return rows.where(cond)
+
+
 def clean_rows(rows: DataFrame) -> DataFrame:
-    """Null out missing tokens, drop incomplete rows, strip region and substance."""
-    cleaned = rows.select(
-        "path", "line_no",
-        present("year_month").alias("year_month"),
-        strip_ws(present("region_name")).alias("region_name"),
-        strip_ws(present("bnf_chemical_substance")).alias("bnf_chemical_substance"),
-        present("items").alias("items"),
-        present("nic").alias("nic"),
-    )
-    return cleaned.dropna(subset=REQUIRED_FIELDS)
+    """Drop rows missing a required field, then strip region and substance.
+
+    Stripping never turns a present value into a missing one, so the filter
+    runs on the raw text first and the cleaning expressions only see kept rows.
+    """
+    return complete_rows(rows).select(
+        "path", "line_no", "year_month",
+        strip_ws("region_name").alias("region_name"),
+        strip_ws("bnf_chemical_substance").alias("bnf_chemical_substance"),
+        "items", "nic")
 
 
 def keep_listed(rows: DataFrame, formulary: DataFrame) -> DataFrame:
@@ -59,13 +68,18 @@ def derive_period(df: DataFrame, month_col: str = "year_month") -> DataFrame:
 
 
 def sum_to_grain(rows: DataFrame) -> DataFrame:
-    """Exact sums of items and NIC per raw month, title-cased region and substance."""
-    return (rows.groupBy(
-                "year_month",
-                title_case(F.col("region_name")).alias("region_name"),
-                "bnf_chemical_substance")
-            .agg(F.sum(parse_number("items")).alias("items_sum"),
-                 F.sum(parse_number("nic")).alias("nic_sum")))
+    """Exact sums of items and NIC per raw month, title-cased region and substance.
+
+    Rows are first summed per region spelling; title case then runs on those
+    few keys instead of every row, and a second, small aggregation merges
+    spellings that title-case alike.  Decimal sums regroup exactly.
+    """
+    spelled = (rows.groupBy("year_month", "region_name", "bnf_chemical_substance")
+               .agg(F.sum(parse_number("items")).alias("items_sum"),
+                    F.sum(parse_number("nic")).alias("nic_sum")))
+    return (spelled.groupBy("year_month", title_case(F.col("region_name")).alias("region_name"),
+                            "bnf_chemical_substance")
+            .agg(F.sum("items_sum").alias("items_sum"), F.sum("nic_sum").alias("nic_sum")))
 
 
 def conform(sums: DataFrame) -> DataFrame:
@@ -97,8 +111,8 @@ def stage_audit(rows: DataFrame, formulary: DataFrame) -> DataFrame:
         F.count_if(~F.col("_missing") & F.col("_listed")).alias("rows_kept"),
         F.count_distinct(F.when(~F.col("_missing") & F.col("_listed"), F.col("_substance")))
          .alias("distinct_drugs"))
-    staged = stage(rows, formulary).agg(F.count(F.lit(1)).alias("staged_rows"))
-    return counts.crossJoin(staged).select(
+    staged_rows = stage(rows, formulary).select(F.count(F.lit(1))).scalar()
+    return counts.withColumn("staged_rows", staged_rows).select(
         *[F.col(c).cast("bigint") for c in
           ["rows_loaded", "rows_dropped", "rows_filtered", "rows_kept", "staged_rows", "distinct_drugs"]])
 
@@ -123,14 +137,10 @@ def explore_rows(rows: DataFrame, formulary: DataFrame) -> DataFrame:
     their own groups.  Items sum the parsed values (0 when none); cost is the
     unrounded NIC sum as a double.
     """
-    cleaned = rows.select(
-        "path", "line_no",
-        present("year_month").alias("year_month"),
-        present("region_name").alias("region_name"),
-        present("bnf_chemical_substance").alias("bnf_chemical_substance"),
-        present("items").alias("items"),
-        present("nic").alias("nic"),
-    ).dropna(subset=["year_month", "region_name", "bnf_chemical_substance"])
+    keys_present = ~is_missing("year_month") & ~is_missing("region_name") & ~is_missing("bnf_chemical_substance")
+    cleaned = rows.where(keys_present).select(
+        "path", "line_no", "year_month", "region_name", "bnf_chemical_substance",
+        present("items").alias("items"), present("nic").alias("nic"))
     kept = dedupe_lines(keep_listed(cleaned, formulary))
     sums = (kept.groupBy("year_month", "region_name", "bnf_chemical_substance")
             .agg(F.sum(parse_number("items")).alias("items_sum"),

@@ -43,8 +43,21 @@ def fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: str
 
     Returns (frame of ds, yhat, yhat_lower, yhat_upper; status).  Series with
     fewer than ``MIN_POINTS`` usable points return NULL predictions and
-    status ``too_short``.
+    status ``too_short``; a numerical failure gives status ``failed``, so one
+    series can never fail the whole job.
     """
+    try:
+        return _fit_predict(ds, y, future, changepoint, prior_scale, order, iterations)
+    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+        all_ds = pd.to_datetime(pd.concat([pd.Series(pd.to_datetime(ds)), pd.Series(pd.to_datetime(future))])
+                                ).drop_duplicates().sort_values().reset_index(drop=True)
+        out = pd.DataFrame({"ds": all_ds})
+        out["yhat"] = out["yhat_lower"] = out["yhat_upper"] = np.nan
+        return out, "failed"
+
+
+def _fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: str | None,
+                 prior_scale: float, order: int, iterations: int) -> tuple[pd.DataFrame, str]:
     hist = pd.DataFrame({"ds": pd.to_datetime(ds), "y": pd.to_numeric(y, errors="coerce")})
     hist = hist.dropna().sort_values("ds")
     all_ds = pd.to_datetime(pd.concat([pd.Series(pd.to_datetime(ds)), pd.Series(pd.to_datetime(future))])
@@ -72,13 +85,13 @@ def fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: str
     beta = np.zeros(X.shape[1])
     for _ in range(iterations):
         prec = base_prec.copy()
-        prec[2] = 0.0 if s is None else 1.0 / (prior_scale * (abs(delta) + 1e-4))
-        A = X.T @ X / sigma2 + np.diag(prec)
+        prec[2] = 1.0 if s is None else 1.0 / (prior_scale * (abs(delta) + 1e-4))
+        A = X.T @ X / sigma2 + np.diag(prec) + 1e-9 * np.eye(len(prec))
         beta = np.linalg.solve(A, X.T @ yv / sigma2)
         delta = beta[2]
         resid = yv - X @ beta
         sigma2 = max(float(np.mean(resid ** 2)), 1e-6)
-    cov = np.linalg.inv(X.T @ X / sigma2 + np.diag(prec))
+    cov = np.linalg.inv(X.T @ X / sigma2 + np.diag(prec) + 1e-9 * np.eye(len(prec)))
     Xa = _design(d_all, t_all, s, order)
     yhat = Xa @ beta
     param_var = np.einsum("ij,jk,ik->i", Xa, cov, Xa)

@@ -60,8 +60,14 @@ def landing_rows(raw_rows: DataFrame, landing_files: DataFrame,
 
 
 def dedupe_lines(rows: DataFrame) -> DataFrame:
-    """Count a line of a file listed twice only once (copies are identical)."""
-    return rows.dropDuplicates(["path", "line_no"])
+    """Count a line of a file listed twice only once.
+
+    Copies of a line are identical in every column, so a hash ``distinct``
+    over the projected columns removes them.  It plans as a hash aggregate
+    with keys only, where ``dropDuplicates`` on two keys would need a
+    sort-based ``first()`` over every string column.
+    """
+    return rows.distinct()
 
 
 def combine_landing_files(raw_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
