@@ -34,26 +34,41 @@ def efficiency_gap(staged: DataFrame, band: float = 1.0) -> DataFrame:
                   .when(F.col("gap") < -band, "Cost Efficient").otherwise("Neutral"))
 
 
+def _with_previous(df: DataFrame, keys: list[str], period: str, values: list[str]) -> DataFrame:
+    """Rows of ``df`` with each value of the previous period (``period`` - 1) as ``_p_<value>``.
+
+    Every row contributes to its own period and to the next one; a single
+    aggregation pairs them, so no self-join is needed and a missing period
+    leaves NULL.
+    """
+    own = df.select(*keys, period, *values, F.lit(True).alias("_own"))
+    nxt = df.select(*keys, (F.col(period) + 1).alias(period), *values, F.lit(False).alias("_own"))
+    both = own.unionByName(nxt)
+    paired = both.groupBy(*keys, period).agg(
+        *[F.max(F.when(F.col("_own"), F.col(v))).alias(v) for v in values],
+        *[F.max(F.when(~F.col("_own"), F.col(v))).alias(f"_p_{v}") for v in values],
+        F.max(F.col("_own").cast("int")).alias("_observed"))
+    return paired.where(F.col("_observed") == 1).drop("_observed")
+
+
 def annual_yoy(staged: DataFrame) -> DataFrame:
-    """Year-on-year change of items, cost and cost per item, national and per substance."""
-    national = (staged.groupBy("year").agg(F.sum("items").alias("items"), F.sum("nic").alias("cost"))
-                .select(F.lit("national").alias("level"), F.lit(None).cast("string").alias(NAME),
-                        "year", "items", "cost"))
-    per_drug = (staged.groupBy(NAME, "year").agg(F.sum("items").alias("items"), F.sum("nic").alias("cost"))
-                .select(F.lit("drug").alias("level"), NAME, "year", "items", "cost"))
-    yearly = national.unionByName(per_drug).withColumn("cpi", fdiv(F.col("cost"), F.col("items")))
-    prev = yearly.select(F.col("level").alias("_level"), F.col(NAME).alias("_name"),
-                         (F.col("year") + 1).alias("_year"), F.col("items").alias("_pi"),
-                         F.col("cost").alias("_pc"), F.col("cpi").alias("_pp"))
-    joined = yearly.join(prev, (F.col("level") == F.col("_level"))
-                         & F.col(NAME).eqNullSafe(F.col("_name"))
-                         & (F.col("year") == F.col("_year")), "left")
-    return joined.select(
+    """Year-on-year change of items, cost and cost per item, national and per substance.
+
+    National and per-substance sums come from one grouping-sets aggregation.
+    """
+    sets = staged.groupingSets([["year"], [NAME, "year"]], "year", NAME).agg(
+        F.sum("items").alias("items"), F.sum("nic").alias("cost"), F.grouping_id().alias("_gid"))
+    yearly = sets.select(F.when(F.col("_gid") > 0, "national").otherwise("drug").alias("level"),
+                         NAME, "year", "items", "cost")
+    yearly = yearly.withColumn("cpi", fdiv(F.col("cost"), F.col("items")))
+    paired = _with_previous(yearly.withColumn("_k", F.coalesce(F.col(NAME), F.lit(""))),
+                            ["level", "_k"], "year", ["items", "cost", "cpi", NAME])
+    return paired.select(
         "level", NAME, "year", F.col("items").cast("bigint").alias("items"),
         F.col("cost").cast(DecimalType(28, 2)).alias("cost"), "cpi",
-        _growth(F.col("items"), F.col("_pi")).alias("items_pct"),
-        _growth(F.col("cost"), F.col("_pc")).alias("cost_pct"),
-        _growth(F.col("cpi"), F.col("_pp")).alias("cpi_pct"))
+        _growth(F.col("items"), F.col("_p_items")).alias("items_pct"),
+        _growth(F.col("cost"), F.col("_p_cost")).alias("cost_pct"),
+        _growth(F.col("cpi"), F.col("_p_cpi")).alias("cpi_pct"))
 
 
 def _month_index(ym: Column) -> Column:
@@ -67,25 +82,31 @@ def national_monthly(staged: DataFrame) -> DataFrame:
 def monthly_mom(staged: DataFrame) -> DataFrame:
     """Month-on-month change in national items and cost; flags the latest month."""
     monthly = national_monthly(staged).withColumn("_idx", _month_index(F.col("year_month")))
-    prev = monthly.select((F.col("_idx") + 1).alias("_idx"), F.col("items").alias("_pi"),
-                          F.col("cost").alias("_pc"))
-    latest = monthly.select(F.max("_idx")).scalar()
-    return monthly.join(prev, "_idx", "left").select(
+    paired = _with_previous(monthly, [], "_idx", ["year_month", "items", "cost"])
+    latest = paired.select(F.max("_idx")).scalar()
+    return paired.select(
         "year_month", "items", "cost",
-        _growth(F.col("items"), F.col("_pi")).alias("items_mom_pct"),
-        _growth(F.col("cost"), F.col("_pc")).alias("cost_mom_pct"),
+        _growth(F.col("items"), F.col("_p_items")).alias("items_mom_pct"),
+        _growth(F.col("cost"), F.col("_p_cost")).alias("cost_mom_pct"),
         (F.col("_idx") == latest).alias("is_latest"))
 
 
 def rolling_mean_items(staged: DataFrame, months: int = 3) -> DataFrame:
-    """Trailing mean of national items over the observed months among m-2..m."""
+    """Trailing mean of national items over the observed months among m-2..m.
+
+    Each month contributes to itself and the next ``months - 1`` months; one
+    aggregation averages the contributions, keeping only observed months.
+    """
     monthly = national_monthly(staged).select("year_month", "items",
                                               _month_index(F.col("year_month")).alias("_idx"))
-    fanned = (monthly.select("_idx", F.col("items").alias("_v"),
+    fanned = (monthly.select("year_month", "_idx", "items",
                              F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_lag"))
-              .select((F.col("_idx") + F.col("_lag")).alias("_idx"), "_v"))
-    means = fanned.groupBy("_idx").agg(F.avg("_v").alias("rolling_3m_items"))
-    return monthly.join(means, "_idx").select("year_month", "items", "rolling_3m_items")
+              .select((F.col("_idx") + F.col("_lag")).alias("_idx"), "_lag", "year_month", "items"))
+    grouped = fanned.groupBy("_idx").agg(
+        F.max(F.when(F.col("_lag") == 0, F.col("year_month"))).alias("year_month"),
+        F.max(F.when(F.col("_lag") == 0, F.col("items"))).alias("items"),
+        F.avg("items").alias("rolling_3m_items"))
+    return grouped.where(F.col("year_month").isNotNull()).select("year_month", "items", "rolling_3m_items")
 
 
 def year_kpis(staged: DataFrame) -> DataFrame:
@@ -116,14 +137,20 @@ def _rank(df: DataFrame, metric: str, k: int) -> DataFrame:
 
 
 def leaders(staged: DataFrame, y0: int = 2021, y1: int = 2025) -> DataFrame:
-    """Leading substances and regions shown on the dashboard headline cards."""
-    drugs = staged.groupBy(F.col(NAME).alias("name")).agg(F.sum("items").alias("_i"),
-                                                         F.sum("nic").alias("_n"))
-    regions = staged.groupBy(F.col("region_name").alias("name")).agg(
-        F.sum("items").alias("_i"),
+    """Leading substances and regions shown on the dashboard headline cards.
+
+    Substance and region sums come from one grouping-sets aggregation, which
+    is checkpointed (it is bounded by the substance and region lists) and
+    read by every ranking.
+    """
+    sums = staged.groupingSets([[NAME], ["region_name"]], NAME, "region_name").agg(
+        F.sum("items").alias("_i"), F.sum("nic").alias("_n"),
         F.sum(F.when(F.col("year") == y0, F.col("items")).otherwise(0)).alias("_i0"),
         F.sum(F.when(F.col("year") == y1, F.col("items")).otherwise(0)).alias("_i1"),
-        F.count_if(F.col("year").isin(y0, y1)).alias("_in"))
+        F.count_if(F.col("year").isin(y0, y1)).alias("_in"),
+        F.grouping_id().alias("_gid")).checkpoint()
+    drugs = sums.where(F.col("_gid") == 1).select(F.col(NAME).alias("name"), "_i", "_n")
+    regions = sums.where(F.col("_gid") == 2).select(F.col("region_name").alias("name"), "_i", "_i0", "_i1", "_in")
     cpi = drugs.select("name", fdiv(F.col("_n"), F.col("_i")).alias("value")).where(F.col("value").isNotNull())
     growth = (regions.where(F.col("_in") > 0)
               .select("name", _growth(F.col("_i1"), F.col("_i0")).alias("value"))

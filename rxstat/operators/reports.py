@@ -76,15 +76,12 @@ def monthly_totals(staged: DataFrame) -> DataFrame:
 def monthly_cost_yoy(staged: DataFrame) -> DataFrame:
     """Each month's cost against the same calendar month one year earlier.
 
-    A self-join on the month shifted by 12 (not ``lag``), so a gap in the
-    calendar gives NULL rather than a neighbouring month.
+    Each month contributes its cost to itself and, shifted by 12 months, to
+    the month a year later; one aggregation then pairs them.  A gap in the
+    calendar gives NULL rather than a neighbouring month, and the staged
+    rows are aggregated once (no self-join).
     """
-    monthly = monthly_cost(staged).select("year_month", "cost")
-    prior = monthly.select(
-        F.date_format(F.add_months(F.to_date("year_month", "yyyy-MM"), 12), "yyyy-MM")
-         .alias("year_month"),
-        F.col("cost").alias("prior"))
-    joined = monthly.join(prior, "year_month", "left")
+    joined = shifted_pairs(monthly_cost(staged).select("year_month", "cost"), "cost", 12)
     return joined.select(
         "year_month",
         F.round("cost", 2).alias("current_cost"),
@@ -93,6 +90,20 @@ def monthly_cost_yoy(staged: DataFrame) -> DataFrame:
         sql_round(pct_change(F.col("cost"), F.col("prior")), 1).alias("pct_change"))
 
 
+def shifted_pairs(monthly: DataFrame, value: str, months: int) -> DataFrame:
+    """Observed months with their ``value`` and the value ``months`` earlier (``prior``)."""
+    start = F.to_date("year_month", "yyyy-MM")
+    fanned = monthly.select(F.explode(F.array(
+        F.struct(F.col("year_month").alias("year_month"), F.col(value).alias("v"), F.lit(True).alias("own")),
+        F.struct(F.date_format(F.add_months(start, months), "yyyy-MM").alias("year_month"),
+                 F.col(value).alias("v"), F.lit(False).alias("own")))).alias("p")).select("p.*")
+    paired = fanned.groupBy("year_month").agg(
+        F.max(F.when(F.col("own"), F.col("v"))).alias(value),
+        F.max(F.when(~F.col("own"), F.col("v"))).alias("prior"),
+        F.max(F.col("own").cast("int")).alias("_observed"))
+    return paired.where(F.col("_observed") == 1).drop("_observed")
+
+
 def by_drug(staged: DataFrame) -> DataFrame:
     return totals(staged, "bnf_chemical_substance")
 
@@ -122,14 +133,17 @@ def drug_shares(staged: DataFrame) -> DataFrame:
 
 
 def top_drug_annual_trend(staged: DataFrame, n: int = 5) -> DataFrame:
-    """Yearly items and cost of the ``n`` substances with most items overall."""
-    leaders = top_k(_sums(staged, "bnf_chemical_substance"), "_items", n) \
-        .select("bnf_chemical_substance")
-    picked = staged.join(F.broadcast(leaders), "bnf_chemical_substance", "left_semi")
-    return (_sums(picked, "year", "bnf_chemical_substance")
-            .select("year", "bnf_chemical_substance",
-                    F.col("_items").alias("total_items"),
-                    F.round("_nic", 2).alias("total_cost_gbp")))
+    """Yearly items and cost of the ``n`` substances with most items overall.
+
+    The per-year, per-substance sums (bounded by years x substances) are
+    checkpointed once; the ranking and the pick both read them.
+    """
+    yearly = _sums(staged, "year", "bnf_chemical_substance").checkpoint()
+    overall = yearly.groupBy("bnf_chemical_substance").agg(F.sum("_items").alias("_items"))
+    leaders = top_k(overall, "_items", n).select("bnf_chemical_substance")
+    picked = yearly.join(F.broadcast(leaders), "bnf_chemical_substance", "left_semi")
+    return picked.select("year", "bnf_chemical_substance", F.col("_items").alias("total_items"),
+                         F.round("_nic", 2).alias("total_cost_gbp"))
 
 
 def region_annual(staged: DataFrame) -> DataFrame:
