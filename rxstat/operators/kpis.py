@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rxstat.functions.numeric import fdiv, ratio
+from rxstat.session import checkpointed
 
 NAME = "bnf_chemical_substance"
 
@@ -143,12 +144,12 @@ def leaders(staged: DataFrame, y0: int = 2021, y1: int = 2025) -> DataFrame:
     is checkpointed (it is bounded by the substance and region lists) and
     read by every ranking.
     """
-    sums = staged.groupingSets([[NAME], ["region_name"]], NAME, "region_name").agg(
+    sums = checkpointed(staged.groupingSets([[NAME], ["region_name"]], NAME, "region_name").agg(
         F.sum("items").alias("_i"), F.sum("nic").alias("_n"),
         F.sum(F.when(F.col("year") == y0, F.col("items")).otherwise(0)).alias("_i0"),
         F.sum(F.when(F.col("year") == y1, F.col("items")).otherwise(0)).alias("_i1"),
         F.count_if(F.col("year").isin(y0, y1)).alias("_in"),
-        F.grouping_id().alias("_gid")).checkpoint()
+        F.grouping_id().alias("_gid")))
     drugs = sums.where(F.col("_gid") == 1).select(F.col(NAME).alias("name"), "_i", "_n")
     regions = sums.where(F.col("_gid") == 2).select(F.col("region_name").alias("name"), "_i", "_i0", "_i1", "_in")
     cpi = drugs.select("name", fdiv(F.col("_n"), F.col("_i")).alias("value")).where(F.col("value").isNotNull())

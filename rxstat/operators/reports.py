@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxstat.functions.numeric import pct, pct_change, ratio, sql_round
+from rxstat.session import checkpointed
 
 
 def _sums(df: DataFrame, *by: str | Column) -> DataFrame:
@@ -138,7 +139,7 @@ def top_drug_annual_trend(staged: DataFrame, n: int = 5) -> DataFrame:
     The per-year, per-substance sums (bounded by years x substances) are
     checkpointed once; the ranking and the pick both read them.
     """
-    yearly = _sums(staged, "year", "bnf_chemical_substance").checkpoint()
+    yearly = checkpointed(_sums(staged, "year", "bnf_chemical_substance"))
     overall = yearly.groupBy("bnf_chemical_substance").agg(F.sum("_items").alias("_items"))
     leaders = top_k(overall, "_items", n).select("bnf_chemical_substance")
     picked = yearly.join(F.broadcast(leaders), "bnf_chemical_substance", "left_semi")

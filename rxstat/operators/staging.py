@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from rxstat.functions.joins import broadcast_if_small
 from rxstat.functions.numeric import half_even, parse_number
 from rxstat.functions.text import REQUIRED_FIELDS, is_missing, missing_list, present, strip_ws, title_case
 from rxstat.sources.landing import dedupe_lines
@@ -23,14 +24,15 @@ STAGED_COLUMNS = ["year", "year_month", "region_name", "bnf_chemical_substance",
 def allow_list(formulary: DataFrame) -> DataFrame:
     """Distinct allowed substance names (exact, case-sensitive).
 
-    The allow-list is a formulary of a few dozen names, so it is broadcast.
+    A formulary holds a few dozen names, so it is broadcast after a row-count
+    check; a larger list would be joined by the planner's own choice.
     """
-    return F.broadcast(formulary.select("bnf_chemical_substance").distinct())
+    return broadcast_if_small(formulary.select("bnf_chemical_substance").distinct())
 
 
 def _listed_names(formulary: DataFrame) -> DataFrame:
-    return F.broadcast(formulary.select(F.col("bnf_chemical_substance").alias("_substance"))
-                       .distinct().withColumn("_listed", F.lit(True)))
+    return broadcast_if_small(formulary.select(F.col("bnf_chemical_substance").alias("_substance"))
+                              .distinct().withColumn("_listed", F.lit(True)))
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:

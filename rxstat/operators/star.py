@@ -20,8 +20,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
 from pyspark.sql.types import DecimalType
 
+from rxstat.session import checkpointed
 from rxstat.sources.tables import DIM_DATE, DIM_DRUG, DIM_REGION, FACT
 
 DIMENSIONS = {
@@ -105,7 +107,7 @@ def _append_dims(spark: SparkSession, staged: DataFrame, store: str) -> tuple[in
     for name, (id_col, key) in DIMENSIONS.items():
         existing = read_store(spark, store, name)
         fresh = new_members(candidates[name], existing, id_col, key)
-        fresh = fresh.select(*existing.columns).checkpoint()
+        fresh = checkpointed(fresh.select(*existing.columns))
         n = fresh.count()
         if n:
             fresh.write.mode("append").parquet(store_table(store, name))
@@ -117,7 +119,7 @@ def load_star(spark: SparkSession, staged: DataFrame, store: str, mode: str = "i
     """Load staged rows into the store; ``mode`` is ``insert`` (first write wins) or ``replace``."""
     if mode not in ("insert", "replace"):
         raise ValueError(f"unknown load mode {mode!r}")
-    staged = staged.checkpoint()
+    staged = checkpointed(staged)
     new_dates, new_regions, new_drugs = _append_dims(spark, staged, store)
     dates, regions, drugs = (read_store(spark, store, n) for n in (DIM_DATE, DIM_REGION, DIM_DRUG))
     resolved = resolve(staged, dates, regions, drugs)
@@ -128,7 +130,7 @@ def load_star(spark: SparkSession, staged: DataFrame, store: str, mode: str = "i
     if mode == "insert":
         fresh = rows.join(fact.select(*FACT_KEY), FACT_KEY, "left_anti")
         fresh = fresh.select(_packed_ids(rows, fact).alias("prescription_id"), *FACT_KEY, "items", "nic")
-        fresh = fresh.checkpoint()
+        fresh = checkpointed(fresh)
         inserted = fresh.count()
         if inserted:
             fresh.write.mode("append").partitionBy("date_id").parquet(store_table(store, FACT))
@@ -142,8 +144,9 @@ def load_star(spark: SparkSession, staged: DataFrame, store: str, mode: str = "i
                       F.coalesce(F.col("n.nic"), F.col("s.nic")).alias("nic"),
                       F.col("s.prescription_id").isNull().alias("_new"),
                       (F.col("n.items").isNotNull() & F.col("s.prescription_id").isNotNull()).alias("_replaced")))
-    merged = merged.select(F.coalesce(F.col("prescription_id"), _packed_ids(rows, fact)).alias("prescription_id"),
-                           *FACT_KEY, "items", "nic", "_new", "_replaced").checkpoint()
+    merged = checkpointed(merged.select(
+        F.coalesce(F.col("prescription_id"), _packed_ids(rows, fact)).alias("prescription_id"),
+        *FACT_KEY, "items", "nic", "_new", "_replaced"))
     counts = merged.agg(F.count_if("_new").alias("i"), F.count_if("_replaced").alias("r")).first()
     (merged.drop("_new", "_replaced").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date_id")

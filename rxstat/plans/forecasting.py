@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxstat.operators import forecasting as fc
 from rxstat.plans.inputs import staged_rows
 from rxstat.plans.sqlbits import WITH_STAGED
-from rxstat.session import new_run_dir
+from rxstat.session import checkpointed, new_run_dir
 from rxstat.sources.tables import FORECAST_STORE, read_table
 
 # Model configuration: one slope change at the start of 2022, a 12-month horizon,
@@ -100,7 +100,7 @@ def store_forecast(spark: SparkSession, root: str) -> DataFrame:
     incoming = baseline_forecast_table(staged_rows(spark, root))
     if incoming.isEmpty():
         return spark.read.parquet(target).select(*TABLE_COLUMNS)
-    fresh = fc.insert_absent_months(incoming, spark.read.parquet(target)).checkpoint()
+    fresh = checkpointed(fc.insert_absent_months(incoming, spark.read.parquet(target)))
     fresh.select(*stored.columns).write.mode("append").parquet(target)
     return spark.read.parquet(target).select(*TABLE_COLUMNS)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxstat.operators import forecasting as fc
 from rxstat.operators import staging, star
-from rxstat.session import new_run_dir
+from rxstat.session import checkpointed, new_run_dir
 from rxstat.sources import landing
 from rxstat.sources.tables import FORECAST_STORE, FORMULARY, LANDING_FILES, RAW_ROWS, read_table
 
@@ -84,7 +84,7 @@ def monthly_refresh_run(spark: SparkSession, root: str, store: str, work: str) -
         if incoming.isEmpty():
             return 0
         target = star.store_table(store, FORECAST_STORE)
-        fresh = fc.insert_absent_months(incoming, spark.read.parquet(target)).checkpoint()
+        fresh = checkpointed(fc.insert_absent_months(incoming, spark.read.parquet(target)))
         inserted = fresh.count()
         if inserted:
             fresh.select(*spark.read.parquet(target).columns).write.mode("append").parquet(target)

@@ -8,6 +8,7 @@ system; the same folder also receives ``DataFrame.checkpoint()`` data.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; its own
+        # temporary folder plays that role.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxstat-ckpt-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist state need a "
@@ -58,3 +64,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/rxstat-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder, making sure the folder is known first."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

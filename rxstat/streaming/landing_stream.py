@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from rxstat.functions.text import REQUIRED_FIELDS
 from rxstat.operators import staging
+from rxstat.session import checkpointed
 from rxstat.sources.landing import REQUIRED_HEADER, dedupe_lines, is_readable
-from rxstat.functions.text import REQUIRED_FIELDS
 
 log = logging.getLogger(__name__)
 
@@ -76,14 +77,14 @@ class RunningStaging:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = header_matched(batch)
         kept = dedupe_lines(staging.keep_listed(staging.clean_rows(rows), self.formulary))
-        sums = staging.sum_to_grain(kept).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        sums = checkpointed(staging.sum_to_grain(kept).withColumn("batch_id", F.lit(batch_id)))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.partials))
         touched = sums.select("year_month").distinct()
         partials = self.spark.read.parquet(self.partials).join(touched, "year_month", "left_semi")
         regrouped = (partials.groupBy(*GRAIN)
                      .agg(F.sum("items_sum").alias("items_sum"), F.sum("nic_sum").alias("nic_sum")))
-        staged = staging.conform(regrouped).checkpoint()
+        staged = checkpointed(staging.conform(regrouped))
         if staged.isEmpty():
             return
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -131,7 +132,7 @@ class DailyIngest:
         if _exists(self.spark, self.table):
             earlier = self.spark.read.parquet(self.table).where(F.col("batch_id") < batch_id)
             staged = staged.join(earlier.select(*GRAIN), GRAIN, "left_anti")
-        fresh = staged.withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        fresh = checkpointed(staged.withColumn("batch_id", F.lit(batch_id)))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.table))
         files = batch.select("path").distinct().count()
