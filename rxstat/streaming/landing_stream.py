@@ -69,7 +69,7 @@ class RunningStaging:
 
     def __init__(self, spark: SparkSession, formulary: DataFrame, state_dir: str) -> None:
         self.spark = spark
-        self.formulary = formulary
+        self.formulary = checkpointed(formulary.select("bnf_chemical_substance").distinct())
         self.partials = f"{state_dir}/partials"
         self.staged = f"{state_dir}/staged"
         self.totals = f"{state_dir}/monthly_totals"
@@ -123,7 +123,7 @@ class DailyIngest:
 
     def __init__(self, spark: SparkSession, formulary: DataFrame, state_dir: str) -> None:
         self.spark = spark
-        self.formulary = formulary
+        self.formulary = checkpointed(formulary.select("bnf_chemical_substance").distinct())
         self.table = f"{state_dir}/staged"
         self.runs = f"{state_dir}/runs"
 
