@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxstat.functions.numeric import parse_number
 from rxstat.functions.text import REQUIRED_FIELDS, is_missing, present, strip_ws
+from rxstat.operators.quantiles import exact_quantiles
 
 
 def null_counts(combined: DataFrame) -> DataFrame:
@@ -22,9 +23,8 @@ def null_counts(combined: DataFrame) -> DataFrame:
 def raw_profile(combined: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of items and NIC.
 
-    Quartiles use Spark's exact ``percentile``, whose buffer is a map of
-    distinct value to count merged map-side, so its memory grows with the
-    number of distinct values rather than with rows.
+    Quartiles come from :func:`exact_quantiles`, which ranks distinct values
+    across range-partitioned chunks instead of gathering a column in one task.
     """
     long = combined.select(
         present("bnf_chemical_substance").alias("_substance"),
@@ -32,11 +32,12 @@ def raw_profile(combined: DataFrame) -> DataFrame:
     distinct_subst = combined.select(
         F.count_distinct(present("bnf_chemical_substance"))).scalar()
     values = long.select("column_name", parse_number(present("text")).cast("double").alias("v"))
-    stats = values.groupBy("column_name").agg(
+    moments = values.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"), F.percentile("v", 0.25).alias("q1"),
-        F.percentile("v", 0.5).alias("median"), F.percentile("v", 0.75).alias("q3"),
-        F.max("v").alias("max"))
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    quartiles = exact_quantiles(values, ["column_name"], "v", [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    stats = moments.join(quartiles, "column_name", "left")
     return stats.select("column_name", F.col("n").cast("bigint"), "mean", "stddev", "min", "q1",
                         "median", "q3", "max", distinct_subst.cast("bigint").alias("distinct_substances"))
 

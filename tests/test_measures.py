@@ -93,3 +93,18 @@ def test_rolling_mean_gap_shortens_window(spark):
         (2021, "2021-04", "A", "X", 9, Decimal("1"))], STAGED)
     got = {r.year_month: r.rolling_3m_items for r in kpis.rolling_mean_items(staged).collect()}
     assert got == {"2021-01": 3.0, "2021-02": 4.5, "2021-04": 7.5}
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+    from rxstat.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(3)
+    vals = [("a", float(v)) for v in rng.integers(0, 50, 301)] + [("b", float(v)) for v in rng.normal(0, 1, 40)]
+    vals += [("c", 7.0), ("d", None)]
+    df = spark.createDataFrame(vals, "g string, v double")
+    got = {r.g: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.99], chunks=5).collect()}
+    for g in ["a", "b", "c"]:
+        xs = np.array([v for k, v in vals if k == g and v is not None])
+        want = np.quantile(xs, [0.25, 0.5, 0.99])
+        assert np.allclose(got[g], want), (g, got[g], want)
+    assert "d" not in got
