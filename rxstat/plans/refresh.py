@@ -1,7 +1,8 @@
 """The monthly run: combine, stage, forecast, load the star schema and the forecast table.
 
 Steps run in order and the first failure stops the run (later steps do not
-run).  Each step writes its output before the next reads it, which also
+run).  Staging also writes the quarantine of removed rows next to the staged
+table.  Each step writes its output before the next reads it, which also
 cuts the lineage between steps.  Re-running with the same input rewrites
 the same intermediate tables and inserts nothing new into the store.
 """
@@ -61,9 +62,11 @@ def monthly_refresh_run(spark: SparkSession, root: str, store: str, work: str) -
         return spark.read.parquet(f"{work}/combined").count()
 
     def stage() -> int:
-        staged = staging.stage(spark.read.parquet(f"{work}/combined"), formulary)
+        combined = spark.read.parquet(f"{work}/combined")
+        staged = staging.stage(combined, formulary)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy("year").parquet(f"{work}/staged")
+        staging.staging_rejects(combined, formulary).write.mode("overwrite").parquet(f"{work}/rejects")
         return spark.read.parquet(f"{work}/staged").count()
 
     def staged_table() -> DataFrame:
