@@ -191,6 +191,16 @@ def _repeated(df: DataFrame, table: str, rule: str, column: str, key: Column) ->
                     F.lit(column).alias("column_name"), "key_value", F.col("rows").cast("bigint")))
 
 
+def _null_violations(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """NULL counts of all ``columns`` in one pass over ``df``, one row per column with NULLs."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    long = counts.select(F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, rows)"))
+    return long.where(F.col("rows") > 0).select(
+        F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), "column_name",
+        F.lit(None).cast("string").alias("key_value"), F.col("rows").cast("bigint"))
+
+
 PRIMARY_KEYS = {DIM_DATE: "date_id", DIM_REGION: "region_id", DIM_DRUG: "drug_id",
                 FACT: "prescription_id", "forecast_store": "forecast_id"}
 UNIQUE_KEYS = {DIM_DATE: "year_month", DIM_REGION: "region_name", DIM_DRUG: "bnf_chemical_substance",
@@ -218,10 +228,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         missing = fact.where(F.col(id_col).isNotNull()).join(tables[dim].select(id_col), id_col, "left_anti")
         parts.append(_violations(missing, FACT, "foreign_key", id_col, F.col(id_col), F.lit(True)))
     for table, df in tables.items():
-        for column in df.columns:
-            if column in NULLABLE.get(table, set()):
-                continue
-            parts.append(_violations(df, table, "not_null", column, F.lit(None), F.col(column).isNull()))
+        parts.append(_null_violations(df, table, [c for c in df.columns if c not in NULLABLE.get(table, set())]))
     for table, column, limit in MAX_LENGTHS:
         parts.append(_violations(tables[table], table, "length", column, F.col(column),
                                  F.length(column) > limit))
