@@ -92,10 +92,14 @@ def conform(sums: DataFrame) -> DataFrame:
         half_even(F.col("nic_sum"), 2).cast(DecimalType(18, 2)).alias("nic"))
 
 
-def stage(rows: DataFrame, formulary: DataFrame) -> DataFrame:
-    """Staged rows from header-matched landing rows (copies may still be present)."""
-    kept = dedupe_lines(keep_listed(clean_rows(rows), formulary))
-    return conform(sum_to_grain(kept))
+def stage(rows: DataFrame, formulary: DataFrame, deduped: bool = False) -> DataFrame:
+    """Staged rows from header-matched landing rows.
+
+    Copies of a line may still be present unless ``deduped`` says the rows
+    are already one per (path, line_no).
+    """
+    kept = keep_listed(clean_rows(rows), formulary)
+    return conform(sum_to_grain(kept if deduped else dedupe_lines(kept)))
 
 
 def stage_audit(rows: DataFrame, formulary: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def stage_audit(rows: DataFrame, formulary: DataFrame) -> DataFrame:
         F.count_if(~F.col("_missing") & F.col("_listed")).alias("rows_kept"),
         F.count_distinct(F.when(~F.col("_missing") & F.col("_listed"), F.col("_substance")))
          .alias("distinct_drugs"))
-    staged_rows = stage(rows, formulary).select(F.count(F.lit(1))).scalar()
+    staged_rows = stage(lines, formulary, deduped=True).select(F.count(F.lit(1))).scalar()
     return counts.withColumn("staged_rows", staged_rows).select(
         *[F.col(c).cast("bigint") for c in
           ["rows_loaded", "rows_dropped", "rows_filtered", "rows_kept", "staged_rows", "distinct_drugs"]])
