@@ -248,3 +248,23 @@ def insert_absent_months(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     top = stored.select(F.coalesce(F.max("forecast_id"), F.lit(0))).scalar()
     return fresh.select((top + F.row_number().over(Window.orderBy("year_month"))).cast("bigint")
                         .alias("forecast_id"), *incoming.columns)
+
+
+def accuracy_by_horizon(predictions: dict[str, DataFrame], keys: tuple[str, ...] = ()) -> DataFrame:
+    """MAPE per model, measure and horizon month (months after the cutoff's month).
+
+    ``predictions`` maps a model name to fold predictions
+    ``(keys..., measure, cutoff, ds, y, yhat)``.  Rows with a missing or zero
+    actual are left out; ``n`` counts the rows behind each figure.
+    """
+    frames = []
+    for model, preds in predictions.items():
+        lead = F.months_between(F.trunc("ds", "month"), F.trunc("cutoff", "month")).cast("int")
+        frames.append(preds.where(F.col("y").isNotNull() & F.col("yhat").isNotNull() & (F.col("y") != 0))
+                      .select(F.lit(model).alias("model"), *keys, "measure", lead.alias("horizon_month"),
+                              (F.abs(F.col("y") - F.col("yhat")) / F.abs(F.col("y"))).alias("_e")))
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    return rows.groupBy("model", *keys, "measure", "horizon_month").agg(
+        F.round(F.avg("_e") * 100, 2).alias("mape"), F.count(F.lit(1)).alias("n"))

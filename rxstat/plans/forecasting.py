@@ -111,3 +111,14 @@ MONTHLY_SERIES_SQL = WITH_STAGED + (
     "SELECT 'items' AS measure, ds, CAST(items AS DOUBLE) AS y FROM m UNION ALL "
     "SELECT 'nic', ds, CAST(nic AS DOUBLE) FROM m UNION ALL "
     "SELECT 'cpi', ds, CAST(round_even(CAST(nic AS DECIMAL(38,10)) / NULLIF(items, 0), 4) AS DOUBLE) FROM m")
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Trend model against the seasonal-naive baseline: MAPE per measure and months ahead."""
+    series = national_series(spark, root)
+    folds = _folds(series)
+    return fc.accuracy_by_horizon({
+        "trend": fc.fit_backtest(series, folds, (), HORIZON_DAYS, CHANGEPOINT)
+                   .select("measure", "cutoff", "ds", "y", "yhat"),
+        "seasonal_naive": fc.naive_backtest(series, folds, (), HORIZON_DAYS),
+    })

@@ -115,3 +115,13 @@ def test_seasonal_naive_uses_same_month_last_year(spark):
     assert pred[datetime.date(2022, 2, 1)] == 1.0
     assert pred[datetime.date(2022, 4, 1)] == 3.0
     assert pred[datetime.date(2023, 2, 1)] == 13.0 and len(pred) == 26
+
+
+def test_accuracy_by_horizon(spark):
+    rows = [("items", datetime.date(2023, 6, 15), datetime.date(2023, 7, 1), 100.0, 90.0),
+            ("items", datetime.date(2023, 6, 15), datetime.date(2023, 8, 1), 100.0, 120.0),
+            ("items", datetime.date(2023, 12, 12), datetime.date(2024, 1, 1), 50.0, 55.0),
+            ("items", datetime.date(2023, 12, 12), datetime.date(2024, 2, 1), 0.0, 5.0)]
+    preds = spark.createDataFrame(rows, "measure string, cutoff date, ds date, y double, yhat double")
+    got = {(r.model, r.horizon_month): (r.mape, r.n) for r in fc.accuracy_by_horizon({"m": preds}).collect()}
+    assert got == {("m", 1): (10.0, 2), ("m", 2): (20.0, 1)}
