@@ -20,9 +20,14 @@ COUNT_DIV = DecimalType(20, 0)
 
 
 def parse_number(c: Column | str) -> Column:
-    """Parse field text as an exact decimal; non-numeric text raises (ANSI cast)."""
+    """Parse field text as an exact decimal; non-numeric text raises an error.
+
+    The error does not depend on the session's ANSI setting.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(PARSE_TYPE)
+    parsed = c.try_cast(PARSE_TYPE)
+    return F.when(c.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("not a number: "), c)).cast(PARSE_TYPE)).otherwise(parsed)
 
 
 def ratio(num: Column, den: Column, num_type: DecimalType = MONEY_DIV,

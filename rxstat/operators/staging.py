@@ -63,8 +63,11 @@ def keep_listed(rows: DataFrame, formulary: DataFrame) -> DataFrame:
 
 
 def derive_period(df: DataFrame, month_col: str = "year_month") -> DataFrame:
-    """``202101`` -> year 2021 and ``2021-01``; a malformed month raises."""
-    month = F.to_date(F.col(month_col), "yyyyMM")
+    """``202101`` -> year 2021 and ``2021-01``; a malformed month raises, whatever the ANSI setting."""
+    text = F.col(month_col)
+    parsed = F.try_to_date(text, "yyyyMM")
+    month = F.when(text.isNotNull() & (parsed.isNull() | ~text.rlike(r"^[0-9]{6}$")),
+                   F.raise_error(F.concat(F.lit("malformed month: "), text)).cast("date")).otherwise(parsed)
     return (df.withColumn("year", F.year(month).cast("int"))
               .withColumn(month_col, F.date_format(month, "yyyy-MM")))
 
