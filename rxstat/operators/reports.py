@@ -221,3 +221,17 @@ def drug_cost_vs_average(staged: DataFrame, n: int = 10) -> DataFrame:
         "bnf_chemical_substance", *_measures(),
         sql_round(F.try_divide(own * F.lit(100), national).cast("decimal(38,12)") - F.lit(100), 1)
          .alias("pct_above_below_national_avg"))
+
+
+def slice_by(df: DataFrame, **conditions) -> DataFrame:
+    """Keep rows matching every condition: a value means equality, a list or tuple ``IN``,
+    and ``...`` (Ellipsis) means the column is not NULL."""
+    for column, wanted in conditions.items():
+        c = F.col(column)
+        if wanted is Ellipsis:
+            df = df.where(c.isNotNull())
+        elif isinstance(wanted, (list, tuple, set)):
+            df = df.where(c.isin(list(wanted)))
+        else:
+            df = df.where(c == F.lit(wanted))
+    return df
