@@ -57,9 +57,14 @@ def clean_rows(rows: DataFrame) -> DataFrame:
         "items", "nic")
 
 
-def keep_listed(rows: DataFrame, formulary: DataFrame) -> DataFrame:
-    """Rows whose substance is exactly a formulary name."""
-    return rows.join(allow_list(formulary), "bnf_chemical_substance", "left_semi")
+def keep_listed(rows: DataFrame, formulary: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Rows whose substance is exactly a formulary name.
+
+    ``listed`` may pass an allow-list already prepared by :func:`allow_list`,
+    so repeated calls (one per stream batch) skip its size check.
+    """
+    names = listed if listed is not None else allow_list(formulary)
+    return rows.join(names, "bnf_chemical_substance", "left_semi")
 
 
 def derive_period(df: DataFrame, month_col: str = "year_month") -> DataFrame:
@@ -95,13 +100,14 @@ def conform(sums: DataFrame) -> DataFrame:
         half_even(F.col("nic_sum"), 2).cast(DecimalType(18, 2)).alias("nic"))
 
 
-def stage(rows: DataFrame, formulary: DataFrame, deduped: bool = False) -> DataFrame:
+def stage(rows: DataFrame, formulary: DataFrame, deduped: bool = False,
+          listed: DataFrame | None = None) -> DataFrame:
     """Staged rows from header-matched landing rows.
 
     Copies of a line may still be present unless ``deduped`` says the rows
     are already one per (path, line_no).
     """
-    kept = keep_listed(clean_rows(rows), formulary)
+    kept = keep_listed(clean_rows(rows), formulary, listed)
     return conform(sum_to_grain(kept if deduped else dedupe_lines(kept)))
 
 

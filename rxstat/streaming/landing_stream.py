@@ -70,13 +70,14 @@ class RunningStaging:
     def __init__(self, spark: SparkSession, formulary: DataFrame, state_dir: str) -> None:
         self.spark = spark
         self.formulary = checkpointed(formulary.select("bnf_chemical_substance").distinct())
+        self.listed = staging.allow_list(self.formulary)
         self.partials = f"{state_dir}/partials"
         self.staged = f"{state_dir}/staged"
         self.totals = f"{state_dir}/monthly_totals"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = header_matched(batch)
-        kept = dedupe_lines(staging.keep_listed(staging.clean_rows(rows), self.formulary))
+        kept = dedupe_lines(staging.keep_listed(staging.clean_rows(rows), self.formulary, self.listed))
         sums = checkpointed(staging.sum_to_grain(kept).withColumn("batch_id", F.lit(batch_id)))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.partials))
@@ -124,11 +125,12 @@ class DailyIngest:
     def __init__(self, spark: SparkSession, formulary: DataFrame, state_dir: str) -> None:
         self.spark = spark
         self.formulary = checkpointed(formulary.select("bnf_chemical_substance").distinct())
+        self.listed = staging.allow_list(self.formulary)
         self.table = f"{state_dir}/staged"
         self.runs = f"{state_dir}/runs"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage(header_matched(batch), self.formulary)
+        staged = staging.stage(header_matched(batch), self.formulary, listed=self.listed)
         if _exists(self.spark, self.table):
             earlier = self.spark.read.parquet(self.table).where(F.col("batch_id") < batch_id)
             staged = staged.join(earlier.select(*GRAIN), GRAIN, "left_anti")
