@@ -20,14 +20,13 @@ COUNT_DIV = DecimalType(20, 0)
 
 
 def parse_number(c: Column | str) -> Column:
-    """Parse field text as an exact decimal; non-numeric text raises an error.
+    """Parse field text as an exact decimal; non-numeric text raises under ANSI mode.
 
-    The error does not depend on the session's ANSI setting.
+    A plain cast keeps the expression inside generated code; sessions built
+    with :func:`rxstat.session.build_session` keep ANSI mode on.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = c.try_cast(PARSE_TYPE)
-    return F.when(c.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit("not a number: "), c)).cast(PARSE_TYPE)).otherwise(parsed)
+    return c.cast(PARSE_TYPE)
 
 
 def ratio(num: Column, den: Column, num_type: DecimalType = MONEY_DIV,
