@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxstat.llm import exact_dedup, line_dedup, near_dedup, sharding
+from rxstat.llm import exact_dedup, licenses, line_dedup, near_dedup, secrets, sharding
 
 SHARDS = 8
 
@@ -40,3 +40,21 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are equal up to white space, and the one of each that stays."""
     return exact_dedup.find_copies(_table(spark, root, "documents"))
+
+
+def secrets_found(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts of the three basic kinds, and the spans of all kinds."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    base = [r.kind for r in secrets.BASE]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = secrets.spans_text(F.filter("spans", lambda s: s["kind"].isin(base)))
+    return found.select("doc_id", *map(count, base), F.sha2(basic, 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def licences_found(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.find_licences(_table(spark, root, "documents"))
