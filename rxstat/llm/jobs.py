@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxstat.llm import exact_dedup, licenses, line_dedup, near_dedup, secrets, sharding
+from rxstat.llm import (exact_dedup, language_model, licenses, line_dedup, near_dedup, secrets,
+                        sharding)
 
 SHARDS = 8
 
@@ -58,3 +59,12 @@ def secrets_found(spark: SparkSession, root: str) -> DataFrame:
 def licences_found(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return licenses.find_licences(_table(spark, root, "documents"))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each text is to a model of nine tenths of the documents."""
+    docs = _table(spark, root, "documents")
+    model = language_model.train(docs.where(~language_model.held_out()))
+    return language_model.score(docs, model).select(
+        "doc_id", language_model.held_out().alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.sums["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
