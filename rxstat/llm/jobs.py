@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxstat.llm import (exact_dedup, language_model, licenses, line_dedup, near_dedup, secrets,
+from rxstat.llm import (decontamination, exact_dedup, language_model, licenses, line_dedup, near_dedup, secrets,
                         sharding)
 
 SHARDS = 8
@@ -68,3 +68,8 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", language_model.held_out().alias("held_out"), "n_tokens", "n_known",
         F.lit(model.sums["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the similarity."""
+    return decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("text_hash")
