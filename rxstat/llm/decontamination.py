@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxstat.llm.storage import saved
+from rxstat.llm.storage import saved, text_hash
 
 SIZE = 5
 SIMILARITY = 0.8
@@ -89,7 +89,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     reach it.  Case, punctuation and white space do not matter.  Items of fewer than five words are
     not searched for, as such runs occur by chance.
     """
-    docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    docs = docs.select("doc_id", text_hash().alias("text_hash"), "text")
     items = item_shingles(benchmark)
     windows = saved(candidate_windows(docs, items).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "n_words")).alias("windows")), "windows")

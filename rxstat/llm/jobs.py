@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxstat.llm import (decontamination, exact_dedup, language_model, licenses, line_dedup, near_dedup, secrets,
-                        sharding)
+from rxstat.llm import (decontamination, exact_dedup, language_id, language_model, licenses, line_dedup,
+                        mixing, near_dedup, secrets, sharding)
+from rxstat.llm.storage import saved
 
 SHARDS = 8
 
@@ -35,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
-    return near_dedup.find_near_copies(_table(spark, root, "documents"), size=3, percent=85)
+    return near_dedup.find_near_copies(_table(spark, root, "documents"), size=3, percent=85).drop("text_hash")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +74,18 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the similarity."""
     return decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("text_hash")
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each web page, learnt from the documents of known language."""
+    labelled = _table(spark, root, "documents").select("text", F.col("lang").alias("language"))
+    pages = language_id.page_records(_table(spark, root, "pages"))
+    return language_id.identify(pages, language_id.train(labelled)).select(
+        F.col("id").alias("page_id"), "language", "probability")
+
+
+def document_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probabilities per domain and its rate in a corpus of the target weights."""
+    scored = saved(mixing.domain_probabilities(_table(spark, root, "documents"), _table(spark, root, "labels")), "domains")
+    chances = [F.col("domains")[i].alias(f"p_{d}") for i, d in enumerate(mixing.DOMAINS)]
+    return mixing.fit_rates(scored).select("doc_id", "n_tokens", *chances, "rate", mixing.taken().alias("taken"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxstat.llm.storage import text_hash
 from rxstat.llm.words import slices
 from rxstat.session import checkpointed
 
@@ -32,11 +33,6 @@ def line_key(line: Column) -> Column:
     return F.translate(stripped, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def text_hash() -> Column:
-    """Tells apart rows that carry the same document id."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
 def hashed_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """One row per line long enough to compare: its 128-bit hash, document and position."""
     lines = docs.select(

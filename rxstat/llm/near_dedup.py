@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxstat.llm.components import connected_components
-from rxstat.llm.storage import saved
+from rxstat.llm.storage import saved, text_hash
 from rxstat.llm.words import mix, shingle_hashes, slices, word_hashes
 
 MISS = 1e-5
-DIGESTS = "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"
+DIGESTS = "doc_id long, text_hash long, n_shingles long, key1 long, key2 long, bands array<long>"
 SETS = "node long, signature binary, shingles binary"
 
 
@@ -99,8 +99,9 @@ def _digest(size: int, bands: int, rows: int) -> Callable:
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(part.num_rows + 1) * bands, pa.int32()), flat)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.diff(bounds), pa.int64()), _signed(key1),
-                     _signed(key2), lists], ["doc_id", "n_shingles", "key1", "key2", "bands"])
+                    [part["doc_id"], part["text_hash"], pa.array(np.diff(bounds), pa.int64()),
+                     _signed(key1), _signed(key2), lists],
+                    ["doc_id", "text_hash", "n_shingles", "key1", "key2", "bands"])
     return digest
 
 
@@ -194,14 +195,14 @@ def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     Words are split at ASCII white space, with A-Z lower-cased.  A text with fewer than ``size``
     words has its whole word sequence as its one shingle; a text without words has none and is
-    linked with nothing.  Returns doc_id, n_shingles, component_id (the smallest id that a chain
-    of links reaches, the document's own included) and kept (the document is that smallest one).
-    Rows without an id take the smallest id of their component, if it has any, and are never kept
-    in place of it.
+    linked with nothing.  Returns doc_id, text_hash (tells apart rows with the same id), n_shingles,
+    component_id (the smallest id that a chain of links reaches, the document's own included) and
+    kept (the document is that smallest one).  A row without an id joins the documents with the same
+    set, if there are any, and else is kept.
     """
     bands, rows = banding(percent / 100)
-    digests = saved(docs.select("doc_id", "text").mapInArrow(_digest(size, bands, rows), DIGESTS),
-                    "shingle-digests")
+    digests = saved(docs.select("doc_id", text_hash().alias("text_hash"), "text")
+                    .mapInArrow(_digest(size, bands, rows), DIGESTS), "shingle-digests")
     key = ["key1", "key2"]
     classes = (digests.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
                .agg(F.min("doc_id").alias("node")))
@@ -219,5 +220,5 @@ def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     else:
         found = found.join(connected_components(links), "node", "left")
     component = F.coalesce("component", "node", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
+                        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))

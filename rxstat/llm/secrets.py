@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxstat.llm.storage import text_hash
 from rxstat.llm.trigram_rules import ALL, clauses, trigram_query, trigrams
 
 
@@ -39,13 +40,9 @@ RULES = [
 ]
 
 
-def _text_hash() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
 def postings(docs: DataFrame, wanted: set[str]) -> DataFrame:
     """The inverted index: a row per document and trigram of ``wanted`` that its text contains."""
-    lowered = docs.select("doc_id", _text_hash().alias("text_hash"), F.lower("text").alias("lowered"))
+    lowered = docs.select("doc_id", text_hash().alias("text_hash"), F.lower("text").alias("lowered"))
     present = F.array(*(F.when(F.contains("lowered", F.lit(t)), F.lit(t)) for t in sorted(wanted)))
     return lowered.select("doc_id", "text_hash", F.explode(F.array_compact(present)).alias("trigram"))
 
@@ -92,7 +89,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     count code points and ends are exclusive.  Null texts count as empty.
     """
     indexed = [r for r in rules if trigram_query(r.pattern) != ALL]
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _text_hash().alias("text_hash"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_hash().alias("text_hash"))
     kinds = candidates(docs, indexed).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "kinds")
     rows = rows.join(kinds.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))
                      & (F.col("text_hash") == F.col("hash")), "left")

@@ -1,8 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and rows of documents told apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rxstat.session import new_run_dir
 
@@ -16,3 +17,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_hash() -> Column:
+    """With the document id, tells rows apart: ids may be missing or repeated."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` and ``text_hash`` are not among ``dropped``."""
+    return _matching(docs, dropped, "left_anti")
+
+
+def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` and ``text_hash`` are among ``chosen``."""
+    return _matching(docs, chosen, "left_semi")
+
+
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    # Once written, a short list has a known size, and Spark broadcasts it instead of moving texts.
+    rows = saved(rows.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash")).distinct(), "ids")
+    texts = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    return docs.join(rows, docs["doc_id"].eqNullSafe(rows["listed_id"]) & (texts == rows["listed_hash"]), how)
