@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxstat.llm.storage import text_hash
+from rxstat.llm.storage import saved, text_hash
 from rxstat.llm.words import slices
 from rxstat.session import checkpointed
 
@@ -83,6 +83,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """The lines that a document with a smaller id holds too: doc_id, text_hash, position."""
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["h1", "h2", "doc_id", "text_hash", "position"]
+    # Range partitioning reads its input twice; the texts are split and hashed only once.
+    lines = saved(lines, "line-hashes")
     ordered = checkpointed(lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                            .withColumn("part", F.spark_partition_id()))
     edges = ordered.mapInArrow(_edge, "part long, f1 long, f2 long, l1 long, l2 long, holder long")
