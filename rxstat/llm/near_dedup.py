@@ -5,10 +5,11 @@
 2. Minima of many universal hash functions over the set are cut into bands.  Classes that agree on
    a band share a bucket.
 3. A bucket's members are compared with one member, its hub: first by signature, then on the full
-   sets.  Confirmed links are joined into components.
-4. Members that are still in different components meet a new hub each round.  When rounds no longer
-   pay, every pair left in different components is compared.  So no link that a bucket offers is
-   lost, and a bucket of thousands of near copies is never expanded into all its pairs.
+   sets.  Confirmed links are joined into components.  Members outside their bucket's main component
+   meet new hubs from it for as long as that connects many of them.
+4. Classes that buckets connect form a family.  Where a family still has several components, the
+   members outside its main one are looked up, in blocks of bounded size, in an index of all its
+   shingles.  This finds every remaining link without ever listing the family's pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxstat.llm.components import connected_components
@@ -26,6 +27,7 @@ from rxstat.llm.storage import saved, text_hash
 from rxstat.llm.words import mix, shingle_hashes, slices, word_hashes
 
 MISS = 1e-5
+BLOCK_BYTES = 8 << 20
 DIGESTS = "doc_id long, text_hash long, n_shingles long, key1 long, key2 long, bands array<long>"
 SETS = "node long, signature binary, shingles binary"
 
@@ -146,48 +148,86 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, count: int) -> D
         _confirm(percent, count), "a long, b long")
 
 
-def _pairs(one: Column, two: Column) -> list[Column]:
-    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
+def _placed(nodes: DataFrame, links: DataFrame, group: str) -> DataFrame:
+    """Rows of groups that hold several components, with the row's component and the main one."""
+    placed = nodes.join(connected_components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    mains = (placed.groupBy(group, "component").agg(F.count("*").alias("n"))
+             .groupBy(group).agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"))
+             .where("components > 1").select(group, "main"))
+    return saved(placed.join(mains, group), "placed")
+
+
+def _lookup(percent: int) -> Callable:
+    def lookup(group: pa.Table) -> pa.Table:
+        stray = group["stray"].to_numpy(zero_copy_only=False)
+        node, component = group["node"].to_numpy(), group["component"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        members = np.flatnonzero(~stray)
+        links = []
+        if len(members):
+            index = np.concatenate([sets[m] for m in members])
+            order = np.argsort(index, kind="stable")
+            index, owner = index[order], np.repeat(members, sizes[members])[order]
+            for s in np.flatnonzero(stray):
+                first, end = (np.searchsorted(index, sets[s], side) for side in ("left", "right"))
+                runs = end - first
+                at = np.repeat(first - np.concatenate([[0], np.cumsum(runs)[:-1]]), runs) + np.arange(runs.sum())
+                shared = np.bincount(owner[at], minlength=len(node))
+                close = np.flatnonzero((100 * shared >= percent * (sizes[s] + sizes - shared)) & ~stray
+                                       & (component != component[s]))
+                # One link to each component connects as much as all links do.
+                links += [(node[s], node[m]) for m in close[np.unique(component[close], return_index=True)[1]]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+    return lookup
+
+
+def _family_links(families: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components of the same family (``node``, ``family``)."""
+    placed = saved(_placed(families, links, "family").join(sets.select("node", "shingles"), "node"), "families")
+    weight = F.octet_length("shingles")
+    away = F.col("component") != F.col("main")
+    blocks = placed.groupBy("family").agg(
+        F.ceil(F.sum(weight) / BLOCK_BYTES).alias("all_blocks"),
+        F.ceil(F.sum(F.when(away, weight).otherwise(0)) / BLOCK_BYTES).alias("stray_blocks"))
+    rows = placed.join(blocks, "family")
+
+    def dealt(own: str, others: str, stray: bool) -> DataFrame:
+        names = ["stray_block", "block"] if stray else ["block", "stray_block"]
+        return rows.where(away if stray else F.lit(True)).select(
+            "family", "node", "component", "shingles", F.lit(stray).alias("stray"),
+            F.pmod(F.xxhash64("node"), F.col(own)).alias(names[0]),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(names[1]))
+
+    both = dealt("stray_blocks", "all_blocks", True).unionByName(dealt("all_blocks", "stray_blocks", False))
+    return both.groupBy("family", "stray_block", "block").applyInArrow(_lookup(percent), "a long, b long")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
-    """Confirmed links that connect all bucket members which any chain of true links connects."""
-    found = labels = pairs_before = None
-    turn = 0
+    """Links that connect whatever members of a bucket any chain of true links connects."""
+    def met(rows: DataFrame, centre: DataFrame, turn: int) -> DataFrame:
+        hubs = centre.groupBy("bucket").agg(F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("hub"))
+        return saved(rows.join(hubs, "bucket").where("node <> hub").select(
+            F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "hub-pairs")
+
+    pairs = met(members, members, 0)
+    links = saved(_confirmed(pairs, sets, percent, count), "near-links")
+    placed, before, turn = _placed(members, links, "bucket"), None, 1
     while True:
-        if labels is None:
-            placed = members.withColumn("component", F.col("node"))
-        else:
-            placed = members.join(labels, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-        # How many pairs of each bucket are still in different components.
-        n, same = F.col("n"), F.col("same")
-        apart = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-                 .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(n * n).alias("same"),
-                                        F.max_by("component", "n").alias("main"))
-                 .where(n * n > same).select("bucket", "n", "main", ((n * n - same) / 2).alias("apart")))
-        left = apart.agg(F.sum("apart").alias("pairs"), F.sum("n").alias("rows")).first()
-        if not left.pairs:
-            return found
-        placed = saved(placed.join(apart.select("bucket", "main"), "bucket"), "bucket-members")
-        last = turn > 0 and (left.pairs <= 4 * left.rows or left.pairs > 0.5 * pairs_before)
-        if last:
-            # A pair in two components has a member outside the bucket's main one.
-            strays = placed.where("component <> main").select(
-                "bucket", F.col("node").alias("stray"), F.col("component").alias("apart"))
-            pairs = placed.join(strays, "bucket").where("component <> apart").select(
-                *_pairs(F.col("node"), F.col("stray")))
-        else:
-            hubs = placed.groupBy("bucket").agg(
-                F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "component")).alias("hub"))
-            pairs = placed.join(hubs, "bucket").where("component <> hub.component").select(
-                *_pairs(F.col("node"), F.col("hub.node")))
-        links = saved(_confirmed(pairs.distinct(), sets, percent, count), "near-links")
-        found = links if found is None else found.union(links)
-        if last:
-            return found
-        labels = connected_components(found)
-        pairs_before, turn = left.pairs, turn + 1
+        strays = placed.where("component <> main")
+        left = strays.count()
+        if not left:
+            return links
+        if before and left > 0.7 * before:
+            break
+        found = _confirmed(met(strays, placed.where("component = main"), turn), sets, percent, count)
+        links = links.union(saved(found, "near-links"))
+        placed, before, turn = _placed(members, links, "bucket"), left, turn + 1
+    families = connected_components(pairs).withColumnRenamed("component", "family")
+    families = families.union(families.select("family", "family").distinct())
+    return links.union(saved(_family_links(families, links, sets, percent), "family-links"))
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -215,10 +255,7 @@ def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     sets = saved(texts.mapInArrow(_sets(size, bands * rows), SETS), "shingle-sets")
     links = _links(members, sets, percent, bands * rows)
     found = digests.join(classes, key, "left")
-    if links is None:
-        found = found.withColumn("component", F.lit(None).cast("long"))
-    else:
-        found = found.join(connected_components(links), "node", "left")
+    found = found.join(connected_components(links), "node", "left")
     component = F.coalesce("component", "node", "doc_id")
     return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
