@@ -217,16 +217,15 @@ def train(docs: DataFrame) -> Model:
     """Count all words and word pairs of the texts."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = 4 * parts
     folder = re.sub("^file:/+", "file:///", new_run_dir(spark, "language-model"))
     packed = "shard int, packed binary"
-    pairs = docs.select("text").mapInArrow(_count(shards), packed)
+    pairs = docs.select("text").mapInArrow(_count(parts), packed)
     words = (pairs.repartition(parts, "shard").sortWithinPartitions("shard")
-             .mapInArrow(_merge_pairs(folder, shards), packed))
+             .mapInArrow(_merge_pairs(folder, parts), packed))
     sums = (words.repartition(parts, "shard").sortWithinPartitions("shard")
             .mapInArrow(_merge_words(folder), ", ".join(f"{s} long" for s in SUMS)))
     total = sums.agg(*(F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in SUMS)).first()
-    return Model(folder, shards, total.asDict())
+    return Model(folder, parts, total.asDict())
 
 
 @lru_cache(maxsize=100_000)
