@@ -90,7 +90,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     not searched for, as such runs occur by chance.
     """
     docs = docs.select("doc_id", text_hash().alias("text_hash"), "text")
-    items = item_shingles(benchmark)
+    items = saved(item_shingles(benchmark), "benchmark-items")
     windows = saved(candidate_windows(docs, items).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "n_words")).alias("windows")), "windows")
     windows = windows.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "windows")
