@@ -31,16 +31,25 @@ STRENGTH = 20.0
 LETTERS = np.zeros(256, bool)
 LETTERS[ord("a"):ord("z") + 1] = True
 LETTERS[128:] = True
+#: How much more probable, as a logarithm, an unknown language must be than the known ones.
+DOUBT = 15.0
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket for each run of three bytes with a letter in it, and where each text's runs start."""
+    """A bucket for each run of three bytes with a letter in it, and where each text's runs start.
+
+    Runs beside digits are left out: keys and codes are in no language.
+    """
     data, bounds = utf8(texts)
     data = np.concatenate([LOWER[data], np.zeros(2, np.uint8)])
     wide = data.astype(np.uint32)
     joined = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> np.uint32(18)
     letter = LETTERS[data]
     use = letter[:-2] | letter[1:-1] | letter[2:]
+    digit = np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
+    for shift in range(-4, 3):
+        beside = digit + shift
+        use[beside[(beside >= 0) & (beside < len(use))]] = False
     for back in (1, 2):
         ends = bounds[1:] - back
         use[ends[ends >= 0]] = False
@@ -87,6 +96,7 @@ def _likelihoods(table: np.ndarray) -> Callable:
                 some = np.flatnonzero(np.diff(bounds))
                 for row, chances in enumerate(table if len(some) else []):
                     sums[some, row] = np.add.reduceat(chances[buckets], bounds[:-1][some]) * WITNESS
+                sums[some, -1] -= DOUBT
                 columns = {c: part[c] for c in part.schema.names if c != "text"}
                 columns["n_trigrams"] = pa.array(np.diff(bounds), pa.int64())
                 columns["evidence"] = pa.array(list(sums), pa.list_(pa.float64()))
