@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rxstat.functions.numeric import fdiv
+from rxstat.functions.text import strip_ws, title_case
 
 NAME = "bnf_chemical_substance"
 # Explore costs are doubles converted from exact decimal sums; casting back to
@@ -106,12 +107,14 @@ def annual_mean_cost(explore: DataFrame) -> DataFrame:
 
 
 def year_by_region(explore: DataFrame) -> DataFrame:
-    """Years as rows and regions (as written) as columns, for cost and for items.
+    """Years as rows and regions as columns, for cost and for items.
 
-    One pivot over the long form; Spark gathers the distinct region labels
-    first, which is the only data that reaches the driver.
+    Spellings of a region that differ in case or padding share a column.  One
+    pivot over the long form; Spark gathers the distinct region labels first,
+    which is the only data that reaches the driver.
     """
-    long = explore.select("year", "region_name", F.expr(
+    cleaned = explore.withColumn("region_name", title_case(strip_ws("region_name"))).where("region_name <> ''")
+    long = cleaned.select("year", "region_name", F.expr(
         "stack(2, 'cost', cost, 'items', CAST(items AS DOUBLE)) AS (measure, value)"))
     return long.groupBy("measure", "year").pivot("region_name").agg(F.sum("value"))
 

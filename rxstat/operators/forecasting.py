@@ -165,7 +165,11 @@ def fit_forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = 1
     key_list = list(keys)
 
     def body(pdf: pd.DataFrame) -> pd.DataFrame:
-        return trend_model.forecast_group(pdf, key_list, periods, changepoint, scales, order)
+        out = trend_model.forecast_group(pdf, key_list, periods, changepoint, scales, order)
+        bounds = ["yhat", "yhat_lower", "yhat_upper"]
+        # Items and costs cannot be negative.
+        out[bounds] = out[bounds].clip(lower=0)
+        return out
 
     return series.groupBy(*keys, "measure").applyInPandas(body, schema)
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxstat.session import checkpointed
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                     chunks: int | None = None) -> DataFrame:
@@ -22,7 +24,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
-    ranged = counts.repartitionByRange(chunks, *keys, "_v").withColumn("_chunk", F.spark_partition_id())
+    # Both uses below must see the same chunks, so they are written once.
+    ranged = checkpointed(counts.repartitionByRange(chunks, *keys, "_v")
+                          .withColumn("_chunk", F.spark_partition_id()))
     local = ranged.withColumn("_run", F.sum("_c").over(
         Window.partitionBy("_chunk", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
     per_chunk = ranged.groupBy("_chunk", *keys).agg(F.sum("_c").alias("_tot"), F.min("_v").alias("_first"))

@@ -54,6 +54,11 @@ def monthly_cost(staged: DataFrame) -> DataFrame:
     return staged.groupBy("year", "year_month").agg(F.sum("nic").alias("cost"))
 
 
+def pounds(cost: Column) -> Column:
+    """A cost in pounds and pence, in the type of all cost columns."""
+    return F.round(cost, 2).cast("decimal(28,2)")
+
+
 def annual_monthly_cost_range(staged: DataFrame) -> DataFrame:
     """Lowest, highest and mean monthly national cost within each year."""
     per_year = monthly_cost(staged).groupBy("year").agg(
@@ -61,8 +66,8 @@ def annual_monthly_cost_range(staged: DataFrame) -> DataFrame:
         F.sum("cost").alias("_sum"), F.count("cost").alias("_n"))
     return per_year.select(
         "year",
-        F.round("_min", 2).alias("min_monthly_cost"),
-        F.round("_max", 2).alias("max_monthly_cost"),
+        pounds(F.col("_min")).alias("min_monthly_cost"),
+        pounds(F.col("_max")).alias("max_monthly_cost"),
         sql_round(ratio(F.col("_sum"), F.col("_n")), 2).alias("mean_monthly_cost"))
 
 
@@ -85,9 +90,9 @@ def monthly_cost_yoy(staged: DataFrame) -> DataFrame:
     joined = shifted_pairs(monthly_cost(staged).select("year_month", "cost"), "cost", 12)
     return joined.select(
         "year_month",
-        F.round("cost", 2).alias("current_cost"),
-        F.round("prior", 2).alias("prior_year_cost"),
-        F.round(F.col("cost") - F.col("prior"), 2).alias("cost_change"),
+        pounds(F.col("cost")).alias("current_cost"),
+        pounds(F.col("prior")).alias("prior_year_cost"),
+        pounds(F.col("cost") - F.col("prior")).alias("cost_change"),
         sql_round(pct_change(F.col("cost"), F.col("prior")), 1).alias("pct_change"))
 
 
@@ -144,7 +149,7 @@ def top_drug_annual_trend(staged: DataFrame, n: int = 5) -> DataFrame:
     leaders = top_k(overall, "_items", n).select("bnf_chemical_substance")
     picked = yearly.join(F.broadcast(leaders), "bnf_chemical_substance", "left_semi")
     return picked.select("year", "bnf_chemical_substance", F.col("_items").alias("total_items"),
-                         F.round("_nic", 2).alias("total_cost_gbp"))
+                         pounds(F.col("_nic")).alias("total_cost_gbp"))
 
 
 def region_annual(staged: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ DIMENSIONS = {
 }
 FACT_KEY = ["date_id", "region_id", "drug_id"]
 NIC_TYPE = DecimalType(12, 2)
+FACT_SCHEMA = ("prescription_id long, region_id long, drug_id long, items long, nic decimal(12,2), "
+               "date_id long")
 
 
 @dataclass
@@ -53,7 +55,11 @@ def store_table(store: str, name: str) -> str:
 
 
 def read_store(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return spark.read.parquet(store_table(store, name))
+    reader = spark.read
+    if name == FACT:
+        # A fact table without rows has no file to take the schema from.
+        reader = reader.schema(FACT_SCHEMA)
+    return reader.parquet(store_table(store, name))
 
 
 def init_store(tables: dict[str, DataFrame], store: str) -> None:

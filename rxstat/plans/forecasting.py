@@ -42,7 +42,7 @@ def cv_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_mape(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-horizon MAPE of the seasonal-naive baseline over the national folds."""
-    series = national_series(spark, root).cache()
+    series = checkpointed(national_series(spark, root))
     preds = fc.naive_backtest(series, _folds(series), (), HORIZON_DAYS)
     return fc.horizon_mape(preds)
 

@@ -31,6 +31,14 @@ LINK_SCHEMA = StructType([
 ])
 
 
+def resolved(base: str, href: str) -> str | None:
+    """The absolute address, or None if the link's own address is malformed."""
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
+
+
 class _LinkCollector(HTMLParser):
     """Collects ``<a href>`` elements in document order with their full text."""
 
@@ -42,6 +50,8 @@ class _LinkCollector(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return
+        # Links do not nest: a link that was never closed ends where the next one starts.
+        self._open.clear()
         href = next((v for k, v in attrs if k == "href"), False)
         if href is False:
             self._open.append(None)
@@ -69,7 +79,7 @@ def page_links(html: str, base: str) -> list[tuple[int, str, str, str]]:
     parser = _LinkCollector()
     parser.feed(html or "")
     parser.close()
-    return [(pos, href, "".join(parts).strip(), urljoin(base, href))
+    return [(pos, href, "".join(parts).strip(), resolved(base, href))
             for pos, (href, parts) in enumerate(parser.links)]
 
 

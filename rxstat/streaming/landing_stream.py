@@ -43,7 +43,9 @@ GRAIN = ["year_month", "region_name", "bnf_chemical_substance"]
 
 def landed_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of the drop folder, oldest files first."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
+    # Files may land with dates long past; by default the stream passes over those a week old.
+    reader = (spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(drop_dir)
@@ -132,7 +134,9 @@ class DailyIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage(header_matched(batch), self.formulary, listed=self.listed)
         if _exists(self.spark, self.table):
-            earlier = self.spark.read.parquet(self.table).where(F.col("batch_id") < batch_id)
+            # A run that kept no row leaves a table without files to take the schema from.
+            schema = staged.withColumn("batch_id", F.lit(0).cast("long")).schema
+            earlier = self.spark.read.schema(schema).parquet(self.table).where(F.col("batch_id") < batch_id)
             staged = staged.join(earlier.select(*GRAIN), GRAIN, "left_anti")
         fresh = checkpointed(staged.withColumn("batch_id", F.lit(batch_id)))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
