@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxstat.session import checkpointed
+from rxstat.llm.storage import saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node among it and its neighbours."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return (both.where("b > a").join(least, "a")
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -28,13 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component`` for all nodes except the smallest ones of their component.
     The minima are pre-aggregated, so a node with very many links does not gather them in one task.
+    Each round's links are written to the shared folder: Spark then knows their size, packs small
+    files into few tasks, and broadcasts the minima while they are few.
     """
-    stars = checkpointed(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = saved(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "stars")
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
-        stars = checkpointed(_small_star(_large_star(stars)))
+        stars = saved(_small_star(_large_star(stars)), "stars")
