@@ -148,9 +148,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, count: int) -> D
         _confirm(percent, count), "a long, b long")
 
 
-def _placed(nodes: DataFrame, links: DataFrame, group: str) -> DataFrame:
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding ``links``; those known so far are taken as links to their smallest node."""
+    return connected_components(components.toDF("a", "b").union(links))
+
+
+def _placed(nodes: DataFrame, components: DataFrame, group: str) -> DataFrame:
     """Rows of groups that hold several components, with the row's component and the main one."""
-    placed = nodes.join(connected_components(links), "node", "left").withColumn(
+    placed = nodes.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mains = (placed.groupBy(group, "component").agg(F.count("*").alias("n"))
              .groupBy(group).agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"))
@@ -184,9 +189,9 @@ def _lookup(percent: int) -> Callable:
     return lookup
 
 
-def _family_links(families: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components of the same family (``node``, ``family``)."""
-    placed = saved(_placed(families, links, "family").join(sets.select("node", "shingles"), "node"), "families")
+    placed = saved(_placed(families, components, "family").join(sets.select("node", "shingles"), "node"), "families")
     weight = F.octet_length("shingles")
     away = F.col("component") != F.col("main")
     blocks = placed.groupBy("family").agg(
@@ -205,29 +210,29 @@ def _family_links(families: DataFrame, links: DataFrame, sets: DataFrame, percen
     return both.groupBy("family", "stray_block", "block").applyInArrow(_lookup(percent), "a long, b long")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
-    """Links that connect whatever members of a bucket any chain of true links connects."""
+def _linked(members: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
+    """The components (``node``, ``component``) that all true links between members of a bucket form."""
     def met(rows: DataFrame, centre: DataFrame, turn: int) -> DataFrame:
         hubs = centre.groupBy("bucket").agg(F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("hub"))
         return saved(rows.join(hubs, "bucket").where("node <> hub").select(
             F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "hub-pairs")
 
     pairs = met(members, members, 0)
-    links = saved(_confirmed(pairs, sets, percent, count), "near-links")
-    placed, before, turn = _placed(members, links, "bucket"), None, 1
+    components = connected_components(_confirmed(pairs, sets, percent, count))
+    placed, before, turn = _placed(members, components, "bucket"), None, 1
     while True:
         strays = placed.where("component <> main")
         left = strays.count()
         if not left:
-            return links
+            return components
         if before and left > 0.7 * before:
             break
         found = _confirmed(met(strays, placed.where("component = main"), turn), sets, percent, count)
-        links = links.union(saved(found, "near-links"))
-        placed, before, turn = _placed(members, links, "bucket"), left, turn + 1
+        components = _joined(components, found)
+        placed, before, turn = _placed(members, components, "bucket"), left, turn + 1
     families = connected_components(pairs).withColumnRenamed("component", "family")
     families = families.union(families.select("family", "family").distinct())
-    return links.union(saved(_family_links(families, links, sets, percent), "family-links"))
+    return _joined(components, _family_links(families, components, sets, percent))
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -253,9 +258,9 @@ def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(
         members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
     sets = saved(texts.mapInArrow(_sets(size, bands * rows), SETS), "shingle-sets")
-    links = _links(members, sets, percent, bands * rows)
+    components = _linked(members, sets, percent, bands * rows)
     found = digests.join(classes, key, "left")
-    found = found.join(connected_components(links), "node", "left")
+    found = found.join(components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
     return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
