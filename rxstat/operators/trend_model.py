@@ -41,10 +41,12 @@ def fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: str
                 prior_scale: float, order: int = 10, iterations: int = 30) -> tuple[pd.DataFrame, str]:
     """Fit one series and predict its history plus ``future`` dates.
 
-    Returns (frame of ds, yhat, yhat_lower, yhat_upper; status).  Series with
-    fewer than ``MIN_POINTS`` usable points return NULL predictions and
-    status ``too_short``; a numerical failure gives status ``failed``, so one
-    series can never fail the whole job.
+    Returns (frame of ds, yhat, yhat_lower, yhat_upper; status).  Fewer than
+    ``MIN_POINTS`` usable points show neither trend nor season: such series
+    are predicted to stay at their level, with status ``short``.  Series
+    without any usable point return NULL predictions and status ``empty``; a
+    numerical failure gives status ``failed``, so one series can never fail
+    the whole job.
     """
     try:
         return _fit_predict(ds, y, future, changepoint, prior_scale, order, iterations)
@@ -63,9 +65,12 @@ def _fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: st
     all_ds = pd.to_datetime(pd.concat([pd.Series(pd.to_datetime(ds)), pd.Series(pd.to_datetime(future))])
                             ).drop_duplicates().sort_values().reset_index(drop=True)
     out = pd.DataFrame({"ds": all_ds})
-    if len(hist) < MIN_POINTS:
+    if hist.empty:
         out["yhat"] = out["yhat_lower"] = out["yhat_upper"] = np.nan
-        return out, "too_short"
+        return out, "empty"
+    short = len(hist) < MIN_POINTS
+    if short:
+        changepoint, order = None, 0
     epoch = np.datetime64("1970-01-01")
     d_hist = ((hist["ds"].values - epoch) / np.timedelta64(1, "D")).astype(float)
     d_all = ((out["ds"].values - epoch) / np.timedelta64(1, "D")).astype(float)
@@ -79,7 +84,7 @@ def _fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: st
     scale = float(np.max(np.abs(hist["y"].values))) or 1.0
     yv = hist["y"].values / scale
     X = _design(d_hist, t_hist, s, order)
-    base_prec = np.array([1 / 25.0, 1 / 25.0, 0.0] + [1 / 100.0] * (2 * order))
+    base_prec = np.array([1 / 25.0, 1e9 if short else 1 / 25.0, 0.0] + [1 / 100.0] * (2 * order))
     sigma2 = max(float(np.var(yv)), 1e-6)
     delta = 0.0
     beta = np.zeros(X.shape[1])
@@ -100,7 +105,7 @@ def _fit_predict(ds: pd.Series, y: pd.Series, future: pd.Series, changepoint: st
     out["yhat"] = yhat * scale
     out["yhat_lower"] = (yhat - half) * scale
     out["yhat_upper"] = (yhat + half) * scale
-    return out, "ok"
+    return out, "short" if short else "ok"
 
 
 def month_starts_after(last: pd.Timestamp, periods: int) -> pd.Series:

@@ -8,7 +8,9 @@ were taken, so a restart never takes a file twice.
 
 Running staging keeps exact per-batch partial sums in a table partitioned
 by batch id.  A replayed batch overwrites its own partition, so results are
-exactly-once even when a batch is re-run after a failure.  After each batch
+exactly-once even when a batch is re-run after a failure.  Landing files
+arrive whole, so one that an earlier batch held is a repeated delivery and is
+passed over.  After each batch
 the months it touched are re-summed from the partials and written with
 dynamic partition overwrite: late files and rows of earlier months update
 their months' sums instead of being frozen.
@@ -73,18 +75,28 @@ class RunningStaging:
         self.spark = spark
         self.formulary = checkpointed(formulary.select("bnf_chemical_substance").distinct())
         self.listed = staging.allow_list(self.formulary)
+        self.taken = f"{state_dir}/taken_files"
         self.partials = f"{state_dir}/partials"
         self.staged = f"{state_dir}/staged"
         self.totals = f"{state_dir}/monthly_totals"
 
+    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of landing files that no earlier batch held; notes the batch's files."""
+        paths = batch.select("path").distinct().withColumn("batch_id", F.lit(batch_id))
+        (paths.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.taken))
+        earlier = self.spark.read.schema(paths.schema).parquet(self.taken).where(F.col("batch_id") < batch_id)
+        return batch.join(earlier.select("path"), "path", "left_anti")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = header_matched(batch)
+        rows = header_matched(self._first_deliveries(batch, batch_id))
         kept = dedupe_lines(staging.keep_listed(staging.clean_rows(rows), self.formulary, self.listed))
         sums = checkpointed(staging.sum_to_grain(kept).withColumn("batch_id", F.lit(batch_id)))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.partials))
         touched = sums.select("year_month").distinct()
-        partials = self.spark.read.parquet(self.partials).join(touched, "year_month", "left_semi")
+        # Batches that keep no row leave no file to take the schema from.
+        partials = self.spark.read.schema(sums.schema).parquet(self.partials).join(touched, "year_month", "left_semi")
         regrouped = (partials.groupBy(*GRAIN)
                      .agg(F.sum("items_sum").alias("items_sum"), F.sum("nic_sum").alias("nic_sum")))
         staged = checkpointed(staging.conform(regrouped))

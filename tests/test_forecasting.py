@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rxstat.operators import forecasting as fc
@@ -75,10 +76,20 @@ def test_model_recovers_known_series():
     assert width[-1] >= width[59]
 
 
-def test_short_series_reports_status():
-    ds = pd.Series(pd.date_range("2021-01-01", periods=3, freq="MS"))
-    out, status = trend_model.fit_predict(ds, pd.Series([1.0, 2.0, 3.0]), ds, None, 0.05)
-    assert status == "too_short" and out["yhat"].isna().all()
+@pytest.mark.parametrize("values", [[7.0], [10.0, 20.0, 30.0], [0.0, 0.0]])
+def test_short_series_keep_their_level(values):
+    ds = pd.Series(pd.date_range("2021-01-01", periods=len(values), freq="MS"))
+    future = trend_model.month_starts_after(ds.max(), 12)
+    out, status = trend_model.fit_predict(ds, pd.Series(values), future, "2022-01-01", 0.05)
+    assert status == "short" and len(out) == len(values) + 12
+    assert out["yhat"].to_numpy() == pytest.approx(sum(values) / len(values), rel=0.02)
+    assert (out["yhat_lower"] <= out["yhat"]).all() and (out["yhat"] <= out["yhat_upper"]).all()
+
+
+def test_series_without_points_has_no_forecast():
+    ds = pd.Series(pd.date_range("2021-01-01", periods=2, freq="MS"))
+    out, status = trend_model.fit_predict(ds, pd.Series([None, None]), ds, None, 0.05)
+    assert status == "empty" and out["yhat"].isna().all()
 
 
 def test_backtest_trains_only_before_cutoff(spark):

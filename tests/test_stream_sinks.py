@@ -41,6 +41,18 @@ def test_running_staging_replay_and_late_rows(spark):
     assert totals == {"2021-01": 6, "2021-02": 1}
 
 
+def test_running_staging_empty_start_and_repeated_delivery(spark):
+    state = new_run_dir(spark, "test-sink") + "/state"
+    sink = ls.RunningStaging(spark, _formulary(spark), state)
+    sink(_batch(spark, [("f0", 2, "202101", "NORTH", "Unlisted", "1", "1.00")]), 0)
+    sink(_batch(spark, FIRST), 1)
+    once = _rows(ls.read_running_staged(spark, state))
+    sink(_batch(spark, FIRST + LATE[1:]), 2)
+    again = _rows(ls.read_running_staged(spark, state))
+    assert len(once) == 2 and [r for r in again if r[1] == "2021-01"] == once
+    assert [r[1:5] for r in again if r[1] != "2021-01"] == [("2021-02", "North", "Alpha", 1)]
+
+
 def test_daily_ingest_first_write_wins_and_replay(spark):
     state = new_run_dir(spark, "test-ingest") + "/state"
     sink = ls.DailyIngest(spark, _formulary(spark), state)
