@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, Strin
 
 from rxstat.functions.numeric import ratio
 from rxstat.operators import trend_model
+from rxstat.session import checkpointed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -119,6 +120,40 @@ def _clip(c: Column) -> Column:
     return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
+def _number(c: Column, precision: int, scale: int) -> Column:
+    return F.bround(c, 2).cast(DecimalType(precision, scale))
+
+
+def _table_columns() -> list[Column]:
+    """Actuals, forecasts and bounds of a forecast table, rounded and clipped."""
+    cols = [F.date_format("ds", "yyyy-MM").alias("year_month"),
+            F.bround(F.col("a_items"), 2).cast("bigint").alias("actual_items"),
+            _number(F.col("a_nic"), 15, 2).alias("actual_nic"),
+            _number(F.col("a_cpi"), 10, 4).alias("actual_cpi")]
+    for m, (p, s) in [("items", (15, 2)), ("nic", (15, 2)), ("cpi", (10, 4))]:
+        cols += [_number(_clip(F.col(f"{m}_forecast")), p, s).alias(f"{m}_forecast"),
+                 _number(_clip(F.col(f"{m}_lower")), p, s).alias(f"{m}_lower"),
+                 _number(F.col(f"{m}_upper"), p, s).alias(f"{m}_upper")]
+    return cols
+
+
+def _by_measure(pairs: list[tuple[str, str]]) -> list[Column]:
+    return [F.max(F.when(F.col("measure") == m, F.col(src))).alias(dst.format(m)) for m in MEASURES for src, dst in pairs]
+
+
+PREDICTED = [("yhat", "{}_forecast"), ("yhat_lower", "{}_lower"), ("yhat_upper", "{}_upper")]
+
+
+def series_forecast_table(predictions: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The forecast table of every series, from unclipped :func:`fit_forecast` rows.
+
+    These carry the actuals, so the series is not read again.  Every observed month has items; months
+    without are those after the series' own last one.
+    """
+    wide = predictions.groupBy(*keys, "ds").agg(*_by_measure([("y", "a_{}"), *PREDICTED]))
+    return wide.select(*keys, *_table_columns(), F.col("a_items").isNull().alias("is_forecast"))
+
+
 def forecast_table(series: DataFrame, predictions: DataFrame) -> DataFrame:
     """The 14-column national forecast table from actuals and per-measure predictions.
 
@@ -126,27 +161,10 @@ def forecast_table(series: DataFrame, predictions: DataFrame) -> DataFrame:
     lower bounds are clipped at 0 (upper bounds are not); every number is
     rounded to 2 dp, ties to even.
     """
-    actual = series.groupBy("ds").agg(*[F.max(F.when(F.col("measure") == m, F.col("y"))).alias(f"a_{m}")
-                                        for m in MEASURES])
+    actual = series.groupBy("ds").agg(*_by_measure([("y", "a_{}")]))
     last = series.select(F.max("ds")).scalar()
-    pred = predictions.groupBy("ds").agg(*[
-        F.max(F.when(F.col("measure") == m, F.col(src))).alias(f"{m}_{dst}")
-        for m in MEASURES for src, dst in [("yhat", "forecast"), ("yhat_lower", "lower"), ("yhat_upper", "upper")]])
-    table = pred.join(actual, "ds", "left")
-
-    def num(c: Column, precision: int, scale: int) -> Column:
-        return F.bround(c, 2).cast(DecimalType(precision, scale))
-
-    cols = [F.date_format("ds", "yyyy-MM").alias("year_month"),
-            F.bround(F.col("a_items"), 2).cast("bigint").alias("actual_items"),
-            num(F.col("a_nic"), 15, 2).alias("actual_nic"),
-            num(F.col("a_cpi"), 10, 4).alias("actual_cpi")]
-    for m, (p, s) in [("items", (15, 2)), ("nic", (15, 2)), ("cpi", (10, 4))]:
-        cols += [num(_clip(F.col(f"{m}_forecast")), p, s).alias(f"{m}_forecast"),
-                 num(_clip(F.col(f"{m}_lower")), p, s).alias(f"{m}_lower"),
-                 num(F.col(f"{m}_upper"), p, s).alias(f"{m}_upper")]
-    cols.append((F.col("ds") > last).alias("is_forecast"))
-    return table.select(*cols)
+    table = predictions.groupBy("ds").agg(*_by_measure(PREDICTED)).join(actual, "ds", "left")
+    return table.select(*_table_columns(), (F.col("ds") > last).alias("is_forecast"))
 
 
 FORECAST_SCHEMA_TAIL = [StructField("measure", StringType()), StructField("ds", DateType()),
@@ -157,8 +175,12 @@ FORECAST_SCHEMA_TAIL = [StructField("measure", StringType()), StructField("ds",
 
 def fit_forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = 12,
                  changepoint: str | None = "2022-01-01", prior_scales: dict[str, float] | None = None,
-                 order: int = 10) -> DataFrame:
-    """Fit every (keys, measure) series in parallel; history and ``periods`` future months."""
+                 order: int = 10, clip: bool = True) -> DataFrame:
+    """Fit every (keys, measure) series in parallel; history and ``periods`` future months.
+
+    Items and costs cannot be negative, so forecasts and bounds are clipped at 0 unless ``clip`` is
+    false, as for :func:`forecast_table`, which clips all but the upper bounds.
+    """
     scales = dict(PRIOR_SCALES if prior_scales is None else prior_scales)
     key_fields = [f for f in series.schema.fields if f.name in keys]
     schema = StructType(key_fields + FORECAST_SCHEMA_TAIL)
@@ -166,9 +188,9 @@ def fit_forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = 1
 
     def body(pdf: pd.DataFrame) -> pd.DataFrame:
         out = trend_model.forecast_group(pdf, key_list, periods, changepoint, scales, order)
-        bounds = ["yhat", "yhat_lower", "yhat_upper"]
-        # Items and costs cannot be negative.
-        out[bounds] = out[bounds].clip(lower=0)
+        if clip:
+            bounds = ["yhat", "yhat_lower", "yhat_upper"]
+            out[bounds] = out[bounds].clip(lower=0)
         return out
 
     return series.groupBy(*keys, "measure").applyInPandas(body, schema)
@@ -272,3 +294,25 @@ def accuracy_by_horizon(predictions: dict[str, DataFrame], keys: tuple[str, ...]
         rows = rows.unionByName(f)
     return rows.groupBy("model", *keys, "measure", "horizon_month").agg(
         F.round(F.avg("_e") * 100, 2).alias("mape"), F.count(F.lit(1)).alias("n"))
+
+
+def score_forecast(stored: DataFrame, series: DataFrame) -> DataFrame:
+    """Errors of stored forecasts against actuals that came in since, per measure and month.
+
+    Of several forecasts for a month the one with the lowest id counts.  A row ``ALL`` per measure
+    holds the means over its months; its ``within_pct`` is the share of actuals inside the bounds.
+    """
+    values = [F.struct(F.lit(m).alias("measure"), *(F.col(f"f.{m}_{c}").cast("double").alias(c)
+                                                    for c in ("forecast", "lower", "upper"))) for m in MEASURES]
+    first = stored.where("is_forecast").groupBy("year_month").agg(F.min_by(F.struct("*"), "forecast_id").alias("f"))
+    forecasts = first.select("year_month", F.explode(F.array(*values)).alias("v")).select("year_month", "v.*")
+    actuals = series.where("y IS NOT NULL").select("measure", F.date_format("ds", "yyyy-MM").alias("year_month"),
+                                                   F.col("y").alias("actual"))
+    error = F.try_divide(F.col("forecast") - F.col("actual"), F.col("actual")) * 100
+    within = F.when(F.col("actual").between(F.col("lower"), F.col("upper")), 100.0).otherwise(0.0)
+    months = checkpointed(forecasts.join(actuals, ["measure", "year_month"]).select(
+        "measure", "year_month", "actual", "forecast", "lower", "upper", error.alias("pct_error"),
+        F.abs(error).alias("abs_pct_error"), within.alias("within_pct")))
+    means = months.groupBy("measure").agg(F.lit("ALL").alias("year_month"), *(
+        F.avg(c).alias(c) for c in ("pct_error", "abs_pct_error", "within_pct")))
+    return months.unionByName(means, allowMissingColumns=True)

@@ -178,6 +178,17 @@ def seasonality(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("months"))
 
 
+def month_year_matrix(staged: DataFrame, years: range = range(2021, 2026)) -> DataFrame:
+    """National items with the twelve calendar months as rows and ``years`` as columns."""
+    sums = staged.groupBy(F.substring("year_month", 6, 2).cast("int").alias("month")).agg(
+        *(F.sum(F.when(F.col("year") == y, F.col("items"))).alias(f"items_{y}") for y in years),
+        F.sum("items").alias("items_all"))
+    months = staged.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    return months.join(sums, "month", "left").withColumn(
+        "month_name", F.date_format(F.make_date(F.lit(2000), "month", F.lit(1)), "MMMM")).select(
+        "month", "month_name", *(f"items_{y}" for y in years), "items_all")
+
+
 def drill_down(staged: DataFrame) -> DataFrame:
     """Totals along substance > region > year > month, with every subtotal and a grand total."""
     path = [NAME, "region_name", "year", "year_month"]

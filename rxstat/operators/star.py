@@ -70,6 +70,14 @@ def init_store(tables: dict[str, DataFrame], store: str) -> None:
      .write.mode("errorifexists").partitionBy("date_id").parquet(store_table(store, FACT)))
 
 
+def create_store(spark: SparkSession, store: str) -> None:
+    """Write empty dimension and fact tables."""
+    schemas = {DIM_DATE: "date_id long, year_month string, year int, month int, month_name string",
+               DIM_REGION: "region_id long, region_name string",
+               DIM_DRUG: "drug_id long, bnf_chemical_substance string", FACT: FACT_SCHEMA}
+    init_store({name: spark.createDataFrame([], schema) for name, schema in schemas.items()}, store)
+
+
 def date_members(staged: DataFrame) -> DataFrame:
     """Distinct staged months with year, month number and full English month name."""
     month = F.to_date(F.col("year_month"), "yyyy-MM")
@@ -173,6 +181,14 @@ def read_fact_by_key(spark: SparkSession, store: str) -> DataFrame:
     return fact_by_key(*(read_store(spark, store, n) for n in (FACT, DIM_DATE, DIM_REGION, DIM_DRUG)))
 
 
+def read_full_fact(spark: SparkSession, store: str) -> DataFrame:
+    """The stored fact with its ids and everything the dimensions say about each row."""
+    fact, dates, regions, drugs = (read_store(spark, store, n) for n in (FACT, DIM_DATE, DIM_REGION, DIM_DRUG))
+    return fact.join(dates, "date_id").join(regions, "region_id").join(drugs, "drug_id").select(
+        "prescription_id", *FACT_KEY, "year_month", "year", "month", "month_name", "region_name",
+        "bnf_chemical_substance", "items", "nic")
+
+
 def star_view(fact: DataFrame, dates: DataFrame, regions: DataFrame, drugs: DataFrame) -> DataFrame:
     """Fact rows whose three ids all exist, with month, year, names and measures."""
     return (fact.join(dates.select("date_id", "year_month", "year", "month_name"), "date_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxstat.operators import forecast_reports
 from rxstat.operators import forecasting as fc
 from rxstat.plans.inputs import staged_rows
 from rxstat.plans.sqlbits import WITH_STAGED
@@ -24,12 +25,13 @@ TABLE_COLUMNS = ["year_month", "actual_items", "actual_nic", "actual_cpi", "item
                  "cpi_upper", "is_forecast"]
 
 
-def national_series(spark: SparkSession, root: str) -> DataFrame:
+def monthly_series(spark: SparkSession, root: str) -> DataFrame:
     return fc.monthly_series(staged_rows(spark, root))
 
 
-def monthly_series(spark: SparkSession, root: str) -> DataFrame:
-    return national_series(spark, root)
+def national_series(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly series, written once: its users read it several times, the raw rows only once."""
+    return checkpointed(monthly_series(spark, root))
 
 
 def _folds(series: DataFrame, keys=()) -> DataFrame:
@@ -42,7 +44,7 @@ def cv_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_mape(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-horizon MAPE of the seasonal-naive baseline over the national folds."""
-    series = checkpointed(national_series(spark, root))
+    series = national_series(spark, root)
     preds = fc.naive_backtest(series, _folds(series), (), HORIZON_DAYS)
     return fc.horizon_mape(preds)
 
@@ -53,11 +55,34 @@ def forecast_table(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_table(series, fc.seasonal_naive(series, (), PERIODS))
 
 
+def _fitted_table(series: DataFrame) -> DataFrame:
+    return fc.forecast_table(series, fc.fit_forecast(series, (), PERIODS, CHANGEPOINT, clip=False))
+
+
+def forecast_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The coming 12 months in millions, their total, and each model's cross-validated error.
+
+    The full forecast table is written to a new folder below the shared one.
+    """
+    series = national_series(spark, root)
+    path = new_run_dir(spark, "forecast_run_report") + "/forecast"
+    _fitted_table(series).write.parquet(path)
+    errors = checkpointed(fc.horizon_mape(fc.fit_backtest(series, _folds(series), (), HORIZON_DAYS, CHANGEPOINT)))
+    report = forecast_reports.forecast_report(spark.read.parquet(path))
+    total = F.col("year_month") == "TOTAL/AVG"
+    return report.select("*", *(F.when(total, errors.where(F.col("measure") == m).select(
+        F.max(F.nanvl("mape", F.lit(None).cast("double")))).scalar()).alias(f"{m}_mape") for m in fc.MEASURES))
+
+
+def score_stored_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How well the stored forecast met the months that have landed since."""
+    return fc.score_forecast(read_table(spark, root, FORECAST_STORE), monthly_series(spark, root))
+
+
 def forecast_national(spark: SparkSession, root: str) -> DataFrame:
     """Trend-and-seasonality forecasts of national items, cost and cost per item, 12 months ahead."""
     series = national_series(spark, root)
-    preds = fc.fit_forecast(series, (), PERIODS, CHANGEPOINT)
-    return fc.forecast_table(series, preds)
+    return _fitted_table(series)
 
 
 def backtest_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +98,14 @@ def region_drug_series(spark: SparkSession, root: str) -> DataFrame:
     return fc.monthly_series(staged_rows(spark, root), SERIES_KEYS)
 
 
+def region_drug_forecast_table(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast table of every region and substance, written below the shared folder and read back."""
+    fitted = fc.fit_forecast(region_drug_series(spark, root), SERIES_KEYS, PERIODS, CHANGEPOINT, clip=False)
+    path = new_run_dir(spark, "region_drug_forecast_table") + "/forecast"
+    fc.series_forecast_table(fitted, SERIES_KEYS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def region_drug_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Every region-and-substance series forecast in parallel, with 80% bounds and a status."""
     return fc.fit_forecast(region_drug_series(spark, root), SERIES_KEYS, PERIODS, CHANGEPOINT)
@@ -80,7 +113,7 @@ def region_drug_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 def region_drug_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-origin backtest of every region-and-substance series; MAPE per series and measure."""
-    series = region_drug_series(spark, root)
+    series = checkpointed(region_drug_series(spark, root))
     folds = _folds(series, SERIES_KEYS)
     preds = fc.fit_backtest(series, folds, SERIES_KEYS, HORIZON_DAYS, CHANGEPOINT)
     return fc.horizon_mape(preds, SERIES_KEYS)

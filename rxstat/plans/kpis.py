@@ -40,6 +40,11 @@ def seasonality(spark: SparkSession, root: str) -> DataFrame:
     return kpis.seasonality(staged_rows(spark, root))
 
 
+def month_year_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal patterns of national items: calendar months as rows, years as columns."""
+    return kpis.month_year_matrix(staged_rows(spark, root))
+
+
 def drill_down(spark: SparkSession, root: str) -> DataFrame:
     return kpis.drill_down(staged_rows(spark, root))
 

@@ -7,6 +7,8 @@ against that store, leaving the source tables untouched.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxstat.operators import star
@@ -27,17 +29,31 @@ def open_store(spark: SparkSession, root: str, job: str) -> str:
     return store
 
 
+def _load(spark: SparkSession, root: str, store: str, mode: str) -> None:
+    """Load the staged rows and keep the counts of the load beside the tables, in ``load_report``."""
+    report = star.load_star(spark, staged_rows(spark, root), store, mode)
+    spark.createDataFrame([asdict(report)]).write.mode("append").parquet(star.store_table(store, "load_report"))
+
+
+def first_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """First run into an empty store: create the tables, load all staged rows, return the whole fact."""
+    store = new_run_dir(spark, "first_star_load") + "/store"
+    star.create_store(spark, store)
+    _load(spark, root, store, "insert")
+    return star.read_full_fact(spark, store)
+
+
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Insert staged keys absent from the stored star schema; return the fact after the load."""
     store = open_store(spark, root, "load_star_schema")
-    star.load_star(spark, staged_rows(spark, root), store, "insert")
+    _load(spark, root, store, "insert")
     return star.read_fact_by_key(spark, store)
 
 
 def reload_star_replace(spark: SparkSession, root: str) -> DataFrame:
     """Reload staged rows so corrected values replace stored ones; return the fact after it."""
     store = open_store(spark, root, "reload_star_replace")
-    star.load_star(spark, staged_rows(spark, root), store, "replace")
+    _load(spark, root, store, "replace")
     return star.read_fact_by_key(spark, store)
 
 
