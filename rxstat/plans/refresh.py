@@ -74,7 +74,7 @@ def monthly_refresh_run(spark: SparkSession, root: str, store: str, work: str) -
 
     def forecast() -> int:
         series = fc.monthly_series(staged_table())
-        table = fc.forecast_table(series, fc.fit_forecast(series, (), PERIODS, CHANGEPOINT))
+        table = fc.forecast_table(series, fc.fit_forecast(series, (), PERIODS, CHANGEPOINT, clip=False))
         table.write.mode("overwrite").parquet(f"{work}/forecast")
         return spark.read.parquet(f"{work}/forecast").count()
 
