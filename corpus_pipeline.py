@@ -38,7 +38,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take documents at the rates that give good, poor and toxic text its target weight."""
+    """Keep good text, and poor and toxic text up to its target weight."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     rated = mixing.fit_rates(saved(mixing.domain_probabilities(docs, labels), "domains"))
     return without(docs, rated.where(~mixing.taken()))

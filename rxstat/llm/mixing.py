@@ -2,7 +2,8 @@
 
 A classifier learnt from a labelled table gives each document its probability of every domain.
 Rates between 0 and 1 are then fitted so that the expected tokens of each domain match its target:
-projected gradient descent on the squared differences.  Each step is one aggregation to a few sums;
+projected gradient descent on the squared differences.  Good text is taken whole; the targets of the
+other domains are upper bounds, so scarce poor text costs no good text.  Each step is one aggregation to a few sums;
 a document's rate follows from its probabilities and these sums, so no state is kept per document.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from rxstat.llm.storage import saved, text_hash
 
 DOMAINS = ["good", "poor", "toxic"]
-#: Shares of the mixed corpus's tokens.
+#: Shares of the mixed corpus's tokens; all but the first are upper bounds.
 TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 MOST_LABELLED = 20_000
 FEATURES = 1 << 15
@@ -50,19 +51,39 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, most_labelled: int
     sample = saved(_featured(text.join(F.broadcast(drawn), "doc_id")).select("label", "features"), "labelled")
     featured = _featured(text)
     n_tokens = F.size(F.filter("words", lambda w: w != "")).cast("long").alias("n_tokens")
-    if sample.select("label").distinct().count() < 2:
+    named = {int(r.label) for r in sample.select("label").distinct().collect()}
+    if len(named) < 2:
         return featured.select("doc_id", "text_hash", n_tokens, F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).alias("domains"))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(sample)
     chances = vector_to_array("probability")
-    # The classifier knows domains up to the last one that the labels name.
-    domains = F.array(*(F.coalesce(F.get(chances, F.lit(i)), F.lit(0.0)) for i in range(len(DOMAINS))))
+    # The classifier also gives domains that no label names a small probability.
+    domains = F.array(*(F.get(chances, F.lit(i)) if i in named else F.lit(0.0) for i in range(len(DOMAINS))))
     return model.transform(featured).select("doc_id", "text_hash", n_tokens, domains.alias("domains"))
 
 
+def wanted_tokens(available: list[float], weights: list[float]) -> list[float]:
+    """The tokens to take of each domain, given what there is and the shares of the mix.
+
+    The first domain that has text and a share is taken whole.  Of each other one the mix holds as
+    much as there is, up to its share.
+    """
+    held = [i for i, (a, w) in enumerate(zip(available, weights)) if a and w]
+    if not held:
+        return [0.0] * len(weights)
+    main, *others = held
+    tokens, share = available[main], 1 - sum(weights[i] for i in others)
+    for i in sorted(others, key=lambda i: available[i] / weights[i]):
+        # A domain too scarce for its share is taken whole as well.
+        if available[i] * share < weights[i] * tokens:
+            tokens, share = tokens + available[i], share + weights[i]
+    return [a if i == main else min(a, w * tokens / share) for i, (a, w) in enumerate(zip(available, weights))]
+
+
 def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """Add ``rate``, the share of a document's expected tokens in the mixed corpus.
 
-    The mixed corpus is as large as the targets allow without taking any document twice.
+    The mixed corpus is as large as the targets allow without taking any document twice; see
+    ``wanted_tokens`` for domains with little text or none.
     """
     size = len(DOMAINS)
     weights = [targets.get(d, 0.0) / sum(targets.values()) for d in DOMAINS]
@@ -72,12 +93,11 @@ def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFra
         return [s or 0.0 for s in sums]
 
     available = totals(F.lit(1.0))
-    volume = min((a / w for a, w in zip(available, weights) if w), default=0.0)
-    wanted = [w * volume for w in weights]
+    wanted = wanted_tokens(available, weights)
     rate, reached, before = F.lit(1.0), available, [float("inf")] * size
     for _ in range(STEPS):
         # Soft probabilities may keep a target out of reach; then the totals stop moving.
-        if max(abs(r - b) for r, b in zip(reached, before)) <= TOLERANCE * volume:
+        if max(abs(r - b) for r, b in zip(reached, before)) <= TOLERANCE * sum(wanted):
             break
         before = reached
         slopes = [(r - w) / a if a else 0.0 for r, w, a in zip(reached, wanted, available)]

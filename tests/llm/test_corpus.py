@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rxstat.llm import decontamination, language_id, language_model, licenses, mixing, secrets, sharding
 from rxstat.llm.trigram_rules import clauses, trigram_query
 
@@ -69,6 +70,26 @@ def test_mixing_meets_targets(spark):
     assert good == pytest.approx(300, rel=1e-2) and poor / (good + poor) == pytest.approx(0.1, abs=2e-3)
 
 
+@pytest.mark.parametrize("every", [50, 100, 1000, 10_000])
+def test_scarce_poor_text_costs_no_good_text(spark, every):
+    rows = [(i, i, 100, [0.02, 0.98, 0.0] if i % every == 1 else [1.0, 0.0, 0.0]) for i in range(2000)]
+    scored = spark.createDataFrame(rows, "doc_id long, text_hash long, n_tokens long, domains array<double>")
+    assert all(r.rate == pytest.approx(1) for r in mixing.fit_rates(scored).collect())
+
+
+def test_shares_are_upper_bounds():
+    assert mixing.wanted_tokens([900, 500, 10], [0.9, 0.05, 0.05]) == pytest.approx([900, 910 / 19, 10])
+    assert mixing.wanted_tokens([0, 500, 10], [0.97, 0.03, 0.0]) == [0, 500, 0]
+    assert mixing.wanted_tokens([0, 0, 10], [0.97, 0.03, 0.0]) == [0, 0, 0]
+
+
+@pytest.mark.parametrize("labelled", [[], [(77, 0, 0), (78, 1, 0)]])
+def test_mixing_without_matching_labels_keeps_all(spark, tmp_path, labelled):
+    spark.createDataFrame(labelled, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = _docs(spark, ["some words", "other words", "", None])
+    assert corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).count() == 4
+
+
 def test_shards_are_even_and_move_little(spark):
     records = spark.range(4000).selectExpr("id AS doc_id", "repeat('x', int(id % 90)) AS text").select(
         "doc_id", sharding.virtual_slot().alias("virtual_slot"), sharding.record_size().alias("size"))
