@@ -13,38 +13,47 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules: an SPDX identifier and the sentences that must occur, in this order.  Each sentence is
-# written as normalised text: lower case, with runs of other characters than a-z and 0-9 as a space.
+# With the punctuation of either version's notice, as both are used with either.
+GPL = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General Public License"
+       " as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+       " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty"
+       " of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.")
+BSD = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+       " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+       " in the documentation and/or other materials provided with the distribution.")
+# Rules: an SPDX identifier and the wording of a notice, whose sentences must occur in this order.
 RULES = [
-    ("MIT", ["released under the mit license"]),
-    ("MIT", ["licensed under the mit license"]),
-    ("MIT", ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
-             "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"]),
-    ("Apache-2.0", ["licensed under the apache license version 2 0"]),
-    ("Apache-2.0", ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"]),
-    ("GPL-3.0-only", ["this work is licensed under the gnu general public license version 3"]),
-    ("GPL-3.0-or-later", ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-                          "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"]),
-    ("GPL-2.0-or-later", ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-                          "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"]),
-    ("CC-BY-4.0", ["licensed under cc by 4 0"]),
-    ("CC-BY-4.0", ["this work is licensed under a creative commons attribution 4 0 international license"]),
-    ("CC-BY-SA-4.0", ["licensed under cc by sa 4 0"]),
-    ("CC-BY-NC-4.0", ["licensed under cc by nc 4 0"]),
-    ("CC-BY-NC-4.0", ["this work is licensed under a creative commons attribution noncommercial 4 0 international license"]),
-    ("CC0-1.0", ["to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"]),
-    ("BSD-3-Clause", ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-                      "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-                      "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"]),
-    ("BSD-2-Clause", ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-                      "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"]),
-    ("MPL-2.0", ["this source code form is subject to the terms of the mozilla public license v 2 0"]),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+            " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,"
+            " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
+            " furnished to do so, subject to the following conditions:\n\n"
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License version 3."),
+    *((f"GPL-{version}.0-or-later", GPL.format(first, second, version)) for version in (3, 2) for first in ":;" for second in ",;"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("BSD-3-Clause", BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+                           " products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", BSD),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
-# A sentence ends at a full stop, question or exclamation mark or semicolon before white space, and
-# at a blank line.  A notice may be wrapped over lines or stand on a line of its own, so texts are
+# A sentence ends at a full stop, question or exclamation mark or semicolon before white space, but
+# not after the "v." of a version, and at a line without letters and digits, such as a blank one or
+# an empty comment.  A notice may be wrapped over lines or stand on a line of its own, so texts are
 # cut twice: with single line breaks as spaces, and with each line break as an end.
-WRAPPED = r"[.?!;]+(?=\s|$)|\n\s*\n"
-BY_LINE = r"[.?!;]+(?=\s|$)|\n"
+MARKS = r"(?<!\b[vV])[.?!;]+(?=\s|$)"
+WRAPPED = MARKS + r"|\n[^A-Za-z0-9\n]*(?=\n)"
+BY_LINE = MARKS + r"|\n"
+# Semicolons that begin a line mark a comment and end no sentence.
+COMMENT = r"(?m)^[ \t]*;+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -52,11 +61,15 @@ def normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
-def with_tags(rules: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
+def sentences(notice: str) -> list[str]:
+    """The normalised sentences of a notice, cut as texts are."""
+    cut = (re.sub("[^a-z0-9]+", " ", s.lower()).strip() for s in re.split(WRAPPED, notice))
+    return [s for s in cut if s]
+
+
+def with_tags(rules: list[tuple[str, str]]) -> list[tuple[str, str]]:
     """The rules, and one for the machine-readable tag line of each licence."""
-    names = dict.fromkeys(name for name, _ in rules)
-    tags = [(n, ["spdx license identifier " + re.sub("[^a-z0-9]+", " ", n.lower())]) for n in names]
-    return rules + tags
+    return rules + [(n, f"SPDX-License-Identifier: {n}") for n in dict.fromkeys(name for name, _ in rules)]
 
 
 def known_sentences(rules: list[tuple[str, list[str]]]) -> dict[str, int]:
@@ -71,24 +84,24 @@ def _sequence(text: Column, end: str, known: dict[str, int]) -> Column:
     return F.transform(hits, lambda s: ids[s])
 
 
-def find_licences(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
+def find_licences(docs: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """The licences that each document names or quotes.
 
     Returns one row per document: doc_id, ``licences`` (sorted SPDX identifiers without repeats,
     empty if there are none) and ``sentence_ids``, the known sentences found.  A rule matches if
     its sentences occur in order, whatever stands between them.  Null texts have no licence.
     """
-    rules = with_tags(rules)
-    known = known_sentences(rules)
-    text = F.coalesce("text", F.lit(""))
+    cut = [(name, sentences(notice)) for name, notice in with_tags(rules)]
+    known = known_sentences(cut)
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), COMMENT, "")
     found = docs.select("doc_id", _sequence(text, WRAPPED, known).alias("wrapped"),
                         _sequence(text, BY_LINE, known).alias("by_line"))
 
-    def matched(column: str, sentences: list[str]) -> Column:
+    def matched(column: str, wanted: list[str]) -> Column:
         joined = F.concat(F.lit("|"), F.array_join(column, "|"), F.lit("|"))
-        return joined.rlike(r"\|" + r"\|(?:\d+\|)*".join(str(known[s]) for s in sentences) + r"\|")
+        return joined.rlike(r"\|" + r"\|(?:\d+\|)*".join(str(known[s]) for s in wanted) + r"\|")
 
-    named = [F.when(matched("wrapped", s) | matched("by_line", s), F.lit(name)) for name, s in rules]
+    named = [F.when(matched("wrapped", s) | matched("by_line", s), F.lit(name)) for name, s in cut]
     any_hit = F.size("wrapped") + F.size("by_line") > 0
     none = F.array().cast("array<string>")
     return found.select(

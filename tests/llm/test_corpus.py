@@ -31,6 +31,66 @@ def test_licences(spark):
     assert rows == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: []}
 
 
+GPL_NOTICE = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD_NOTICE = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+NOTICES = [
+    (["Apache-2.0"], """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    (["GPL-3.0-or-later"], GPL_NOTICE.format(":", ",", 3)),
+    (["GPL-2.0-or-later"], GPL_NOTICE.format(";", ";", 2)),
+    (["MPL-2.0"], """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    (["MIT"], """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    (["BSD-2-Clause"], BSD_NOTICE),
+    (["BSD-2-Clause", "BSD-3-Clause"], BSD_NOTICE + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+]
+
+
+def test_standard_notices(spark):
+    notices = NOTICES + [([name], notice) for name, notice in licenses.with_tags(licenses.RULES) if not name.startswith("BSD")]
+    styles = [("", "", ""), ("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("", ";; ", "")]
+    texts, expected = [], []
+    for names, notice in notices:
+        for start, mark, end in styles:
+            lines = ["Copyright 2020 A. N. Author", "", *notice.split("\n"), "", "More text"]
+            texts.append(start + "\n".join((mark + line).rstrip() for line in lines) + end)
+            expected.append(names)
+    found = {r.doc_id: r.licences for r in licenses.find_licences(_docs(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_passages(spark):
     item = " ".join(f"q{i}" for i in range(30))
     near = item.replace("q29", "other")
