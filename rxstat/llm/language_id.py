@@ -38,7 +38,7 @@ DOUBT = 15.0
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A bucket for each run of three bytes with a letter in it, and where each text's runs start.
 
-    Runs beside digits are left out: keys and codes are in no language.
+    Runs beside digits are left out, as keys and codes are in no language, unless a text has no others.
     """
     data, bounds = utf8(texts)
     data = np.concatenate([LOWER[data], np.zeros(2, np.uint8)])
@@ -46,13 +46,17 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> np.uint32(18)
     letter = LETTERS[data]
     use = letter[:-2] | letter[1:-1] | letter[2:]
-    digit = np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
-    for shift in range(-4, 3):
-        beside = digit + shift
-        use[beside[(beside >= 0) & (beside < len(use))]] = False
     for back in (1, 2):
         ends = bounds[1:] - back
         use[ends[ends >= 0]] = False
+    lettered = use.copy()
+    digit = np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
+    text = np.searchsorted(bounds, digit, "right")
+    for shift in range(-4, 3):
+        beside = digit + shift
+        use[beside[(beside >= bounds[text - 1]) & (beside < bounds[text])]] = False
+    starts = np.concatenate([[0], np.cumsum(use)])[bounds]
+    use |= lettered & np.repeat(np.diff(starts) == 0, np.diff(bounds))
     return joined[use], np.concatenate([[0], np.cumsum(use)])[bounds]
 
 
@@ -98,7 +102,6 @@ def _likelihoods(table: np.ndarray) -> Callable:
                     sums[some, row] = np.add.reduceat(chances[buckets], bounds[:-1][some]) * WITNESS
                 sums[some, -1] -= DOUBT
                 columns = {c: part[c] for c in part.schema.names if c != "text"}
-                columns["n_trigrams"] = pa.array(np.diff(bounds), pa.int64())
                 columns["evidence"] = pa.array(list(sums), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_pydict(columns)
     return likelihoods
@@ -128,9 +131,10 @@ def identify(records: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFra
     languages, table = model
     size = len(languages)
     facts = ["declared", "suffix", "domain", "host"]
-    scored = records.select("id", text_hash().alias("text_hash"), "text", *facts).mapInArrow(
+    lettered = F.coalesce(F.col("text").rlike(r"[a-zA-Z]|[^\x00-\x7F]"), F.lit(False))
+    scored = records.select("id", text_hash().alias("text_hash"), "text", *facts, lettered.alias("lettered")).mapInArrow(
         _likelihoods(table), "id long, text_hash long, " + ", ".join(f"{c} string" for c in facts)
-        + ", n_trigrams long, evidence array<double>")
+        + ", lettered boolean, evidence array<double>")
     scored = saved(scored.withColumn("share", _posterior(F.col("evidence"))), "text-languages")
     sums = scored.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(F.col("share")[i]), F.lit(0.0)) for i in range(size))).first()
     overall = [(s + 1) / (sums.n + size) for s in sums[1:]]
@@ -149,11 +153,11 @@ def identify(records: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFra
     for i in range(size):
         gains = [F.coalesce(F.log(F.col(f"{fact}_shares")[i] / overall[i]), F.lit(0.0)) for fact in ("declared", "suffix")]
         terms.append(reduce(add, gains, logs[i]) + F.log(F.coalesce("host_shares", "domain_shares")[i]))
-    rows = rows.select("id", "text_hash", "n_trigrams", F.array(*terms).alias("logs"))
+    rows = rows.select("id", "text_hash", "lettered", F.array(*terms).alias("logs"))
     rows = rows.withColumn("chances", _posterior(F.col("logs")))
     best = F.array_max("chances")
     named = F.array(*map(F.lit, languages))[F.array_position("chances", best).cast("int") - 1]
-    silent = F.col("n_trigrams") == 0
+    silent = ~F.col("lettered")
     return rows.select("id", "text_hash", F.when(silent, UNKNOWN).otherwise(named).alias("language"),
                        F.when(silent, 1.0).otherwise(best).alias("probability"))
 

@@ -1,6 +1,7 @@
 """Scans, scoring, language, mixing and sharding on small made-up documents."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -121,6 +122,24 @@ def test_languages(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_short_texts_beside_digits_have_a_language(spark):
+    known = [("the top of the house", "en"), ("der Hund und die Katze", "de")] * 20
+    model = language_id.train(spark.createDataFrame(known, "text string, language string"))
+    rows = [(i, t, "en", None, None, None) for i, t in enumerate(["Top 10", "a1", "Hi", "10", "", None])]
+    records = spark.createDataFrame(rows, "id long, text string, declared string, suffix string, domain string, host string")
+    found = {r.id: r.language for r in language_id.identify(records, model).collect()}
+    assert found[0] == "en" and "und" not in (found[1], found[2])
+    assert found[3] == found[4] == found[5] == "und"
+
+
+def test_runs_do_not_depend_on_neighbouring_texts():
+    texts = ["the", "10", "", "cat", "7 dogs", "x"]
+    runs, bounds = language_id._trigrams(pa.array(texts))
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        assert list(runs[a:b]) == list(language_id._trigrams(pa.array([text]))[0])
+    assert list(np.diff(bounds)) == [1, 0, 0, 1, 1, 0]
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, i, 100, [1.0, 0.0, 0.0] if i % 4 else [0.0, 1.0, 0.0]) for i in range(400)]
     scored = spark.createDataFrame(rows, "doc_id long, text_hash long, n_tokens long, domains array<double>")
