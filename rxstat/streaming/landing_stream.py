@@ -8,9 +8,9 @@ were taken, so a restart never takes a file twice.
 
 Running staging keeps exact per-batch partial sums in a table partitioned
 by batch id.  A replayed batch overwrites its own partition, so results are
-exactly-once even when a batch is re-run after a failure.  Landing files
-arrive whole, so one that an earlier batch held is a repeated delivery and is
-passed over.  After each batch
+exactly-once even when a batch is re-run after a failure.  A landing file may
+arrive in parts; its lines that an earlier batch held are a repeated delivery
+and are passed over.  After each batch
 the months it touched are re-summed from the partials and written with
 dynamic partition overwrite: late files and rows of earlier months update
 their months' sums instead of being frozen.
@@ -81,12 +81,15 @@ class RunningStaging:
         self.totals = f"{state_dir}/monthly_totals"
 
     def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of landing files that no earlier batch held; notes the batch's files."""
-        paths = batch.select("path").distinct().withColumn("batch_id", F.lit(batch_id))
-        (paths.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Lines of landing files that no earlier batch held; notes the batch's lines."""
+        lines = batch.select("path", "line_no").distinct().withColumn("batch_id", F.lit(batch_id))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.taken))
-        earlier = self.spark.read.schema(paths.schema).parquet(self.taken).where(F.col("batch_id") < batch_id)
-        return batch.join(earlier.select("path"), "path", "left_anti")
+        earlier = self.spark.read.schema(lines.schema).parquet(self.taken).where(F.col("batch_id") < batch_id)
+        # State folders of earlier versions list whole files, without line numbers.
+        whole = earlier.where("line_no is null").select("path")
+        return batch.join(whole, "path", "left_anti").join(
+            earlier.select("path", "line_no"), ["path", "line_no"], "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = header_matched(self._first_deliveries(batch, batch_id))

@@ -53,6 +53,15 @@ def test_running_staging_empty_start_and_repeated_delivery(spark):
     assert [r[1:5] for r in again if r[1] != "2021-01"] == [("2021-02", "North", "Alpha", 1)]
 
 
+def test_running_staging_takes_all_parts_of_a_file(spark):
+    state = new_run_dir(spark, "test-sink") + "/state"
+    sink = ls.RunningStaging(spark, _formulary(spark), state)
+    lines = [("f1", n, "202101", "NORTH", "Alpha", "1", "1.00") for n in (2, 3, 4)]
+    for batch_id, part in enumerate([lines[:1], lines[1:], lines]):
+        sink(_batch(spark, part), batch_id)
+    assert [r.total_items for r in ls.read_running_totals(spark, state).collect()] == [3]
+
+
 def test_daily_ingest_first_write_wins_and_replay(spark):
     state = new_run_dir(spark, "test-ingest") + "/state"
     sink = ls.DailyIngest(spark, _formulary(spark), state)
