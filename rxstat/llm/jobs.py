@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstat.llm import (decontamination, exact_dedup, language_id, language_model, licenses, line_dedup,
-                        mixing, near_dedup, secrets, sharding)
+                        mixing, near_dedup, ngram_join, secrets, sharding)
 from rxstat.llm.storage import saved
 
 SHARDS = 8
@@ -39,6 +39,12 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.find_near_copies(_table(spark, root, "documents"), size=3, percent=85).drop("text_hash")
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word n-grams."""
+    found = ngram_join.join_similar(_table(spark, root, "documents"), size=5, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are equal up to white space, and the one of each that stays."""
     return exact_dedup.find_copies(_table(spark, root, "documents"))

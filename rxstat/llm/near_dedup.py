@@ -1,15 +1,8 @@
 """Near-duplicate documents by MinHash banding, full verification and connected components.
 
-1. Each text becomes its set of distinct word shingles.  Texts with the same set form one class;
-   from here on only one document per class takes part, however many copies there are.
-2. Minima of many universal hash functions over the set are cut into bands.  Classes that agree on
-   a band share a bucket.
-3. A bucket's members are compared with one member, its hub: first by signature, then on the full
-   sets.  Confirmed links are joined into components.  Members outside their bucket's main component
-   meet new hubs from it for as long as that connects many of them.
-4. Classes that buckets connect form a family.  Where a family still has several components, the
-   members outside its main one are looked up, in blocks of bounded size, in an index of all its
-   shingles.  This finds every remaining link without ever listing the family's pairs.
+Minima of many universal hash functions over a text's set of word shingles are cut into bands.
+Texts that agree on a band share a bucket; :mod:`rxstat.llm.bucket_links` compares a bucket's members
+by their minima, then on the full sets, and joins the confirmed links into components.
 """
 
 from __future__ import annotations
@@ -22,14 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxstat.llm.components import connected_components
+from rxstat.llm.bucket_links import classes_of, grouped, shared_buckets
 from rxstat.llm.storage import saved, text_hash
 from rxstat.llm.words import mix, shingle_hashes, slices, word_hashes
 
 MISS = 1e-5
-BLOCK_BYTES = 8 << 20
 DIGESTS = "doc_id long, text_hash long, n_shingles long, key1 long, key2 long, bands array<long>"
-SETS = "node long, signature binary, shingles binary"
 
 
 def banding(threshold: float) -> tuple[int, int]:
@@ -79,7 +70,7 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64), pa.int64())
 
 
-def _keys(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def set_names(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 128-bit name of each set."""
     ends = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(
         np.stack([mix(shingles), mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5))], 1), axis=0)])
@@ -92,7 +83,7 @@ def _digest(size: int, bands: int, rows: int) -> Callable:
         for batch in batches:
             for part in slices(batch, "text"):
                 shingles, bounds = distinct_shingles(part["text"], size)
-                key1, key2 = _keys(shingles, bounds)
+                key1, key2 = set_names(shingles, bounds)
                 least = minima(shingles, bounds, bands * rows).reshape(-1, bands, rows)
                 names = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), least.shape[:2])
                 for row in range(rows):
@@ -116,123 +107,18 @@ def _sets(size: int, count: int) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [part["node"], pa.array([x.tobytes() for x in least], pa.binary()),
                      pa.array([shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])],
-                              pa.binary())], ["node", "signature", "shingles"])
+                              pa.binary())], ["node", "sketch", "shingles"])
     return sets
 
 
-def _confirm(percent: int, count: int) -> Callable:
+def _alike(percent: int, count: int) -> Callable:
     share = percent / 100
     # Six standard deviations below the threshold, so that signatures reject no true link.
-    enough = share - 6 * math.sqrt(share * (1 - share) / count)
+    enough = (share - 6 * math.sqrt(share * (1 - share) / count)) * count
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for s1, s2, x, y in zip(*(batch[c] for c in ("s1", "s2", "x", "y"))):
-                one, two = (np.frombuffer(s.as_buffer(), np.uint32) for s in (s1, s2))
-                linked = np.count_nonzero(one == two) >= enough * count
-                if linked:
-                    one, two = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                    shared = len(np.intersect1d(one, two, assume_unique=True))
-                    linked = 100 * shared >= percent * (len(one) + len(two) - shared)
-                keep.append(linked)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return confirm
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("signature").alias("s1"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("signature").alias("s2"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "s1", "s2", "x", "y").mapInArrow(
-        _confirm(percent, count), "a long, b long")
-
-
-def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after adding ``links``; those known so far are taken as links to their smallest node."""
-    return connected_components(components.toDF("a", "b").union(links))
-
-
-def _placed(nodes: DataFrame, components: DataFrame, group: str) -> DataFrame:
-    """Rows of groups that hold several components, with the row's component and the main one."""
-    placed = nodes.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mains = (placed.groupBy(group, "component").agg(F.count("*").alias("n"))
-             .groupBy(group).agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"))
-             .where("components > 1").select(group, "main"))
-    return saved(placed.join(mains, group), "placed")
-
-
-def _lookup(percent: int) -> Callable:
-    def lookup(group: pa.Table) -> pa.Table:
-        stray = group["stray"].to_numpy(zero_copy_only=False)
-        node, component = group["node"].to_numpy(), group["component"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        members = np.flatnonzero(~stray)
-        links = []
-        if len(members):
-            index = np.concatenate([sets[m] for m in members])
-            order = np.argsort(index, kind="stable")
-            index, owner = index[order], np.repeat(members, sizes[members])[order]
-            for s in np.flatnonzero(stray):
-                first, end = (np.searchsorted(index, sets[s], side) for side in ("left", "right"))
-                runs = end - first
-                at = np.repeat(first - np.concatenate([[0], np.cumsum(runs)[:-1]]), runs) + np.arange(runs.sum())
-                shared = np.bincount(owner[at], minlength=len(node))
-                close = np.flatnonzero((100 * shared >= percent * (sizes[s] + sizes - shared)) & ~stray
-                                       & (component != component[s]))
-                # One link to each component connects as much as all links do.
-                links += [(node[s], node[m]) for m in close[np.unique(component[close], return_index=True)[1]]]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": pa.array(a), "b": pa.array(b)})
-    return lookup
-
-
-def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components of the same family (``node``, ``family``)."""
-    placed = saved(_placed(families, components, "family").join(sets.select("node", "shingles"), "node"), "families")
-    weight = F.octet_length("shingles")
-    away = F.col("component") != F.col("main")
-    blocks = placed.groupBy("family").agg(
-        F.ceil(F.sum(weight) / BLOCK_BYTES).alias("all_blocks"),
-        F.ceil(F.sum(F.when(away, weight).otherwise(0)) / BLOCK_BYTES).alias("stray_blocks"))
-    rows = placed.join(blocks, "family")
-
-    def dealt(own: str, others: str, stray: bool) -> DataFrame:
-        names = ["stray_block", "block"] if stray else ["block", "stray_block"]
-        return rows.where(away if stray else F.lit(True)).select(
-            "family", "node", "component", "shingles", F.lit(stray).alias("stray"),
-            F.pmod(F.xxhash64("node"), F.col(own)).alias(names[0]),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(names[1]))
-
-    both = dealt("stray_blocks", "all_blocks", True).unionByName(dealt("all_blocks", "stray_blocks", False))
-    return both.groupBy("family", "stray_block", "block").applyInArrow(_lookup(percent), "a long, b long")
-
-
-def _linked(members: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
-    """The components (``node``, ``component``) that all true links between members of a bucket form."""
-    def met(rows: DataFrame, centre: DataFrame, turn: int) -> DataFrame:
-        hubs = centre.groupBy("bucket").agg(F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("hub"))
-        return saved(rows.join(hubs, "bucket").where("node <> hub").select(
-            F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "hub-pairs")
-
-    pairs = met(members, members, 0)
-    components = connected_components(_confirmed(pairs, sets, percent, count))
-    placed, before, turn = _placed(members, components, "bucket"), None, 1
-    while True:
-        strays = placed.where("component <> main")
-        left = strays.count()
-        if not left:
-            return components
-        if before and left > 0.7 * before:
-            break
-        found = _confirmed(met(strays, placed.where("component = main"), turn), sets, percent, count)
-        components = _joined(components, found)
-        placed, before, turn = _placed(members, components, "bucket"), left, turn + 1
-    families = connected_components(pairs).withColumnRenamed("component", "family")
-    families = families.union(families.select("family", "family").distinct())
-    return _joined(components, _family_links(families, components, sets, percent))
+    def alike(one: np.ndarray, two: np.ndarray, size_one: int, size_two: int) -> bool:
+        return np.count_nonzero(one == two) >= enough
+    return alike
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -241,26 +127,13 @@ def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Words are split at ASCII white space, with A-Z lower-cased.  A text with fewer than ``size``
     words has its whole word sequence as its one shingle; a text without words has none and is
     linked with nothing.  Returns doc_id, text_hash (tells apart rows with the same id), n_shingles,
-    component_id (the smallest id that a chain of links reaches, the document's own included) and
-    kept (the document is that smallest one).  A row without an id joins the documents with the same
-    set, if there are any, and else is kept.
+    component_id and kept as :func:`rxstat.llm.bucket_links.grouped` does; rows without an id take
+    part like all others.
     """
     bands, rows = banding(percent / 100)
-    digests = saved(docs.select("doc_id", text_hash().alias("text_hash"), "text")
-                    .mapInArrow(_digest(size, bands, rows), DIGESTS), "shingle-digests")
-    key = ["key1", "key2"]
-    classes = (digests.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min("doc_id").alias("node")))
-    first = digests.join(classes.withColumnRenamed("node", "doc_id"), [*key, "doc_id"], "left_semi")
-    buckets = first.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(buckets.join(shared.select("bucket"), "bucket", "left_semi"), "buckets")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(
-        members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
-    sets = saved(texts.mapInArrow(_sets(size, bands * rows), SETS), "shingle-sets")
-    components = _linked(members, sets, percent, bands * rows)
-    found = digests.join(classes, key, "left")
-    found = found.join(components, "node", "left")
-    component = F.coalesce("component", "node", "doc_id")
-    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+    texts = docs.select("doc_id", text_hash().alias("text_hash"), "text")
+    digests = saved(texts.mapInArrow(_digest(size, bands, rows), DIGESTS).withColumn(
+        "row", F.monotonically_increasing_id()), "shingle-digests")
+    buckets = classes_of(digests).select("node", F.explode("bands").alias("bucket")).distinct()
+    return grouped(docs, digests, shared_buckets(buckets), _sets(size, bands * rows), percent,
+                   _alike(percent, bands * rows))

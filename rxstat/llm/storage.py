@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rxstat.session import new_run_dir
 
+#: Bits of the filter that spares most texts a shuffle; it takes 2 MB however long the list is.
+FILTER_BITS = 1 << 24
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
@@ -26,16 +29,49 @@ def text_hash() -> Column:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``text_hash`` are not among ``dropped``."""
-    return _matching(docs, dropped, "left_anti")
+    listed = _listed(dropped)
+    maybe = _screened(docs, listed)
+    rest = maybe.where("_maybe").join(listed, _same_row(maybe, listed), "left_anti")
+    return maybe.where("not _maybe").union(rest).drop("_maybe")
+
 
+def only(docs: DataFrame, chosen: DataFrame, *extra: str) -> DataFrame:
+    """The documents whose ``doc_id`` and ``text_hash`` are among ``chosen``.
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` and ``text_hash`` are among ``chosen``."""
-    return _matching(docs, chosen, "left_semi")
+    With names of columns of ``chosen`` in ``extra``, these are added to the documents.
+    """
+    listed = _listed(chosen, *extra)
+    maybe = _screened(docs, listed).where("_maybe")
+    found = maybe.join(listed, _same_row(maybe, listed), "inner" if extra else "left_semi")
+    return found.drop("_maybe", "_listed_id", "_listed_hash")
 
 
-def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+def _listed(rows: DataFrame, *extra: str) -> DataFrame:
     # Once written, a short list has a known size, and Spark broadcasts it instead of moving texts.
-    rows = saved(rows.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash")).distinct(), "ids")
+    return saved(rows.select(F.col("doc_id").alias("_listed_id"), F.col("text_hash").alias("_listed_hash"), *extra)
+                 .distinct(), "ids")
+
+
+def _same_row(docs: DataFrame, listed: DataFrame) -> Column:
     texts = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.join(rows, docs["doc_id"].eqNullSafe(rows["listed_id"]) & (texts == rows["listed_hash"]), how)
+    return docs["doc_id"].eqNullSafe(listed["_listed_id"]) & (texts == listed["_listed_hash"])
+
+
+def _screened(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``_maybe``: false for documents that are certainly not listed.
+
+    Only the others have to meet the list, so their texts alone are shuffled.  The more rows are
+    listed, the more documents pass; far beyond ten million rows, all do.
+    """
+    def slot(doc_id: Column, text: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id, text), F.lit(FILTER_BITS)) + 1
+
+    marks = listed.select(slot(F.col("_listed_id"), F.col("_listed_hash")).alias("slot"))
+    marks = marks.groupBy(F.bitmap_bucket_number("slot").alias("_mark_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_marks"))
+    own = slot(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
+    position = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("_marks", (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    bit = F.pmod(F.floor(byte / F.pow(F.lit(2), position % 8)), F.lit(2)) == 1
+    met = docs.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_mark_bucket"), "left")
+    return met.select(*(docs[c] for c in docs.columns), F.coalesce(bit, F.lit(False)).alias("_maybe"))
