@@ -4,10 +4,10 @@ Operators that find similar documents differ in how they form candidate buckets.
 the same and never lists a bucket's pairs:
 
 1. Texts with the same set of shingles form one class, and one row per class takes part.
-2. A bucket's members are compared with one member, its hub: first by a small sketch, then on the
+2. A bucket's members are compared with two members, its hubs: first by a small sketch, then on the
    full sets.  Confirmed links are joined into components.  Members outside their bucket's main
    component meet new hubs from it for as long as that connects many of them.
-3. Classes that buckets connect form a family.  Where a family still has several components, the
+3. Buckets that still hold several components are joined into families where they overlap.  A family's
    members outside its main one are looked up, in blocks of bounded size, in an index of all its
    shingles.  This finds every remaining link.
 """
@@ -25,6 +25,8 @@ from rxstat.llm.components import connected_components
 from rxstat.llm.storage import only, saved
 
 BLOCK_BYTES = 8 << 20
+#: Members of a component from which on it may be worth trying another hub.
+LARGE = 32
 #: Tells from two sketches and the sizes of their sets whether the sets can be similar.
 Close = Callable[[np.ndarray, np.ndarray, int, int], bool]
 
@@ -63,12 +65,13 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _placed(nodes: DataFrame, components: DataFrame, group: str) -> DataFrame:
-    """Rows of groups that hold several components, with the row's component and the main one."""
+    """Rows of groups that hold several components, with the row's component, the main one and its size."""
     placed = nodes.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mains = (placed.groupBy(group, "component").agg(F.count("*").alias("n"))
-             .groupBy(group).agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"))
-             .where("components > 1").select(group, "main"))
+             .groupBy(group).agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"),
+                                 F.max("n").alias("main_size"))
+             .where("components > 1").select(group, "main", "main_size"))
     return saved(placed.join(mains, group), "placed")
 
 
@@ -121,27 +124,32 @@ def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, p
     return both.repartition(*pair).groupBy(*pair).applyInArrow(_lookup(percent), "a long, b long")
 
 
+def _met(members: DataFrame, centre: DataFrame, turns: list[int]) -> DataFrame:
+    """Pairs of each bucket's members with its hubs: one per turn, drawn from ``centre``."""
+    draws = [F.min_by("node", F.xxhash64(F.lit(turn), "node")) for turn in turns]
+    hubs = centre.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("hubs"))
+    return saved(members.join(hubs, "bucket").select(F.explode("hubs").alias("a"), F.col("node").alias("b"))
+                 .where("a <> b").distinct(), "hub-pairs")
+
+
 def _linked(members: DataFrame, sets: DataFrame, percent: int, close: Close) -> DataFrame:
     """The components (``node``, ``component``) that all true links between members of a bucket form."""
-    def met(rows: DataFrame, centre: DataFrame, turn: int) -> DataFrame:
-        hubs = centre.groupBy("bucket").agg(F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("hub"))
-        return saved(rows.join(hubs, "bucket").where("node <> hub").select(
-            F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "hub-pairs")
-
-    pairs = met(members, members, 0)
-    components = connected_components(_confirmed(pairs, sets, percent, close))
-    placed, before, turn = _placed(members, components, "bucket"), None, 1
+    components = connected_components(_confirmed(_met(members, members, [0, 1]), sets, percent, close))
+    placed, before, turn = _placed(members, components, "bucket"), None, 2
     while True:
-        strays = placed.where("component <> main")
+        # More hubs help only where a large component has formed.
+        strays = placed.where(f"component <> main and main_size >= {LARGE}")
         left = strays.count()
-        if not left:
-            return components
-        if before and left > 0.7 * before:
+        if not left or before and left > 0.7 * before:
             break
-        found = _confirmed(met(strays, placed.where("component = main"), turn), sets, percent, close)
+        found = _confirmed(_met(strays, placed.where("component = main"), [turn]), sets, percent, close)
         components = _joined(components, found)
         placed, before, turn = _placed(members, components, "bucket"), left, turn + 1
-    families = connected_components(pairs).withColumnRenamed("component", "family")
+    if placed.isEmpty():
+        return components
+    firsts = placed.groupBy("bucket").agg(F.min("node").alias("a"))
+    families = connected_components(placed.join(firsts, "bucket").select("a", F.col("node").alias("b")))
+    families = families.withColumnRenamed("component", "family")
     families = families.union(families.select("family", "family").distinct())
     return _joined(components, _family_links(families, components, sets, percent))
 
