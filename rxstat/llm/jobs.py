@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstat.llm import (decontamination, exact_dedup, language_id, language_model, licenses, line_dedup,
-                        mixing, near_dedup, ngram_join, secrets, sharding)
+                        mixing, near_dedup, ngram_join, secrets, sharding, source_audit)
 from rxstat.llm.storage import saved
 
 SHARDS = 8
@@ -95,3 +95,8 @@ def document_rates(spark: SparkSession, root: str) -> DataFrame:
     scored = saved(mixing.domain_probabilities(_table(spark, root, "documents"), _table(spark, root, "labels")), "domains")
     chances = [F.col("domains")[i].alias(f"p_{d}") for i, d in enumerate(mixing.DOMAINS)]
     return mixing.fit_rates(scored).select("doc_id", "n_tokens", *chances, "rate", mixing.taken().alias("taken"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """What sets the wording of each source apart from the other sources and from its language."""
+    return source_audit.audit_sources(_table(spark, root, "documents"))
