@@ -39,26 +39,27 @@ def _featured(docs: DataFrame) -> DataFrame:
         docs.withColumn("words", words))
 
 
-def domain_probabilities(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
-    """doc_id, text_hash, n_tokens and ``domains``, the probability of each domain.
+def domain_probabilities(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, text_hash, n_tokens, ``domains`` (the probability of each domain) and the columns in ``keep``.
 
     The classifier learns from at most ``most_labelled`` labelled documents, drawn by a hash of their
     id; it is applied to all documents.  Without labels of two domains all documents are ``good``.
     """
     drawn = (labels.select("doc_id", domain_of().cast("double").alias("label")).where("doc_id is not null and label is not null")
              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    text = docs.select("doc_id", text_hash().alias("text_hash"), "text")
-    sample = saved(_featured(text.join(F.broadcast(drawn), "doc_id")).select("label", "features"), "labelled")
+    text = docs.select("doc_id", text_hash().alias("text_hash"), "text", *keep)
+    sample = saved(_featured(text.drop(*keep).join(F.broadcast(drawn), "doc_id")).select("label", "features"), "labelled")
     featured = _featured(text)
     n_tokens = F.size(F.filter("words", lambda w: w != "")).cast("long").alias("n_tokens")
     named = {int(r.label) for r in sample.select("label").distinct().collect()}
     if len(named) < 2:
-        return featured.select("doc_id", "text_hash", n_tokens, F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).alias("domains"))
+        return featured.select("doc_id", "text_hash", *keep, n_tokens, F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).alias("domains"))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(sample)
     chances = vector_to_array("probability")
     # The classifier also gives domains that no label names a small probability.
     domains = F.array(*(F.get(chances, F.lit(i)) if i in named else F.lit(0.0) for i in range(len(DOMAINS))))
-    return model.transform(featured).select("doc_id", "text_hash", n_tokens, domains.alias("domains"))
+    return model.transform(featured).select("doc_id", "text_hash", *keep, n_tokens, domains.alias("domains"))
 
 
 def wanted_tokens(available: list[float], weights: list[float]) -> list[float]:
