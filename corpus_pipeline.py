@@ -7,6 +7,7 @@ left of the documents with their columns; the last one adds the shard.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxstat.llm import decontamination, language_id, mixing, near_dedup, sharding
 from rxstat.llm.storage import only, saved, text_hash, without
@@ -40,8 +41,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep good text, and poor and toxic text up to its target weight."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    rated = mixing.fit_rates(saved(mixing.domain_probabilities(docs, labels), "domains"))
-    return without(docs, rated.where(~mixing.taken()))
+    # The documents stay beside their scores, so dropping some of them takes no join.
+    rows = docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    scored = mixing.domain_probabilities(rows, labels, keep=("document",))
+    return mixing.fit_rates(saved(scored, "domains")).where(mixing.taken()).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
