@@ -8,8 +8,9 @@ the same and never lists a bucket's pairs:
    full sets.  Confirmed links are joined into components.  Members outside their bucket's main
    component meet new hubs from it for as long as that connects many of them.
 3. Buckets that still hold several components are joined into families where they overlap.  A family's
-   members outside its main one are looked up, in blocks of bounded size, in an index of all its
-   shingles.  This finds every remaining link.
+   members outside its main component are compared with all others in blocks of bounded size: by
+   sketches first, then, where these leave a chance, in an index of full sets.  This finds every
+   remaining link.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxstat.llm.components import connected_components
-from rxstat.llm.storage import only, saved
+from rxstat.llm.storage import likely, only, saved
 
 BLOCK_BYTES = 8 << 20
 #: Members of a component from which on it may be worth trying another hub.
 LARGE = 32
-#: Tells from two sketches and the sizes of their sets whether the sets can be similar.
-Close = Callable[[np.ndarray, np.ndarray, int, int], bool]
+#: Takes the sketches and sizes of some sets; the result tells for the sketch and size of another one
+#: which of them it can be similar to.
+Probe = Callable[[list[np.ndarray], np.ndarray], Callable[[np.ndarray, int], np.ndarray]]
 
 
 def similar_enough(shared: np.ndarray | int, one: np.ndarray | int, two: np.ndarray | int, percent: int):
@@ -36,27 +38,46 @@ def similar_enough(shared: np.ndarray | int, one: np.ndarray | int, two: np.ndar
     return 100 * shared >= percent * (one + two - shared)
 
 
-def _confirm(percent: int, close: Close) -> Callable:
+def _read(column: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), kind) for value in column]
+
+
+def _sieve(probe: Probe) -> Callable:
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = (_read(batch[c], np.uint32) for c in ("s1", "s2"))
+            sizes = batch["n1"].to_numpy(), batch["n2"].to_numpy()
+            keep = [bool(probe([two], sizes[1][i:i + 1])(one, int(sizes[0][i]))[0])
+                    for i, (one, two) in enumerate(zip(first, second))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return sieve
+
+
+def _confirm(percent: int) -> Callable:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for s1, s2, x, y in zip(*(batch[c] for c in ("s1", "s2", "x", "y"))):
-                one, two = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                linked = close(*(np.frombuffer(s.as_buffer(), np.uint32) for s in (s1, s2)), len(one), len(two))
-                if linked:
-                    shared = len(np.intersect1d(one, two, assume_unique=True))
-                    linked = similar_enough(shared, len(one), len(two), percent)
-                keep.append(linked)
+            for one, two in zip(*(_read(batch[c], np.uint64) for c in ("x", "y"))):
+                shared = len(np.intersect1d(one, two, assume_unique=True))
+                keep.append(bool(similar_enough(shared, len(one), len(two), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return confirm
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, close: Close) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, probe: Probe) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("sketch").alias("s1"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("sketch").alias("s2"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "s1", "s2", "x", "y").mapInArrow(
-        _confirm(percent, close), "a long, b long")
+    def ends(rows: DataFrame, columns: dict[str, str], a: str, b: str) -> tuple[DataFrame, DataFrame]:
+        return tuple(rows.select(F.col("node").alias(end), *(F.col(c).alias(n + x) for c, n in columns.items()))
+                     for end, x in (("a", a), ("b", b)))
+
+    left, right = ends(sets, {"sketch": "s", "size": "n"}, "1", "2")
+    close = saved(pairs.join(left, "a").join(right, "b").select("a", "b", "s1", "s2", "n1", "n2").mapInArrow(
+        _sieve(probe), "a long, b long"), "close-pairs")
+    # Most pairs are dismissed by now, so few of the large sets have to move.
+    wanted = likely(sets.select("node", "shingles"), close.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    left, right = ends(wanted, {"shingles": "x"}, "", "y")
+    return close.join(left, "a").join(right.withColumnRenamed("xy", "y"), "b").select("a", "b", "x", "y").mapInArrow(
+        _confirm(percent), "a long, b long")
 
 
 def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -75,11 +96,29 @@ def _placed(nodes: DataFrame, components: DataFrame, group: str) -> DataFrame:
     return saved(placed.join(mains, group), "placed")
 
 
+def _live(probe: Probe) -> Callable:
+    """The nodes of a block that may be similar to one of another component, going by the sketches."""
+    def live(group: pa.Table) -> pa.Table:
+        stray = group["stray"].to_numpy(zero_copy_only=False)
+        node, component, size = (group[c].to_numpy() for c in ("node", "component", "size"))
+        sketches = _read(group["payload"], np.uint32)
+        members, found = np.flatnonzero(~stray), np.zeros(len(node), bool)
+        if len(members):
+            close_to = probe([sketches[m] for m in members], size[members])
+            for s in np.flatnonzero(stray):
+                close = members[close_to(sketches[s], int(size[s])) & (component[members] != component[s])]
+                found[close] = True
+                found[s] |= len(close) > 0
+        return pa.table({"node": pa.array(np.unique(node[found]))})
+    return live
+
+
 def _lookup(percent: int) -> Callable:
+    """Links from the strays of a block to members of other components."""
     def lookup(group: pa.Table) -> pa.Table:
         stray = group["stray"].to_numpy(zero_copy_only=False)
         node, component = group["node"].to_numpy(), group["component"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
+        sets = _read(group["payload"], np.uint64)
         sizes = np.array([len(s) for s in sets])
         members = np.flatnonzero(~stray)
         links = []
@@ -101,10 +140,12 @@ def _lookup(percent: int) -> Callable:
     return lookup
 
 
-def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components of the same family (``node``, ``family``)."""
-    placed = saved(_placed(families, components, "family").join(sets.select("node", "shingles"), "node"), "families")
-    weight = F.octet_length("shingles")
+def _by_block(placed: DataFrame, look: Callable, schema: str) -> DataFrame:
+    """Apply ``look`` to blocks of a family's strays, each with every block of its members.
+
+    ``placed`` holds family, node, component, main, size and what is compared (``payload``).
+    """
+    weight = F.octet_length("payload")
     away = F.col("component") != F.col("main")
     blocks = placed.groupBy("family").agg(
         F.ceil(F.sum(weight) / BLOCK_BYTES).alias("all_blocks"),
@@ -113,15 +154,24 @@ def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, p
 
     def dealt(own: str, others: str, stray: bool) -> DataFrame:
         names = ["stray_block", "block"] if stray else ["block", "stray_block"]
-        return rows.where(away if stray else F.lit(True)).select(
-            "family", "node", "component", "shingles", F.lit(stray).alias("stray"),
+        return rows.where((away if stray else F.lit(True)) & (F.col("stray_blocks") > 0)).select(
+            "family", "node", "component", "size", "payload", F.lit(stray).alias("stray"),
             F.pmod(F.xxhash64("node"), F.col(own)).alias(names[0]),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(names[1]))
 
     both = dealt("stray_blocks", "all_blocks", True).unionByName(dealt("all_blocks", "stray_blocks", False))
     pair = ["family", "stray_block", "block"]
     # Rows lie by family after the join above; dealt anew, the blocks of a family go to many tasks.
-    return both.repartition(*pair).groupBy(*pair).applyInArrow(_lookup(percent), "a long, b long")
+    return both.repartition(*pair).groupBy(*pair).applyInArrow(look, schema)
+
+
+def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, percent: int, probe: Probe) -> DataFrame:
+    """Links between components of the same family (``node``, ``family``)."""
+    placed = _placed(families, components, "family").drop("main_size")
+    sketches = saved(placed.join(sets.select("node", "size", F.col("sketch").alias("payload")), "node"), "families")
+    live = saved(_by_block(sketches, _live(probe), "node long").distinct(), "live")
+    full = likely(sets.select("node", "size", F.col("shingles").alias("payload")), live)
+    return _by_block(saved(placed.join(live, "node").join(full, "node"), "families"), _lookup(percent), "a long, b long")
 
 
 def _met(members: DataFrame, centre: DataFrame, turns: list[int]) -> DataFrame:
@@ -132,9 +182,9 @@ def _met(members: DataFrame, centre: DataFrame, turns: list[int]) -> DataFrame:
                  .where("a <> b").distinct(), "hub-pairs")
 
 
-def _linked(members: DataFrame, sets: DataFrame, percent: int, close: Close) -> DataFrame:
+def _linked(members: DataFrame, sets: DataFrame, percent: int, probe: Probe) -> DataFrame:
     """The components (``node``, ``component``) that all true links between members of a bucket form."""
-    components = connected_components(_confirmed(_met(members, members, [0, 1]), sets, percent, close))
+    components = connected_components(_confirmed(_met(members, members, [0, 1]), sets, percent, probe))
     placed, before, turn = _placed(members, components, "bucket"), None, 2
     while True:
         # More hubs help only where a large component has formed.
@@ -142,7 +192,7 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int, close: Close) ->
         left = strays.count()
         if not left or before and left > 0.7 * before:
             break
-        found = _confirmed(_met(strays, placed.where("component = main"), [turn]), sets, percent, close)
+        found = _confirmed(_met(strays, placed.where("component = main"), [turn]), sets, percent, probe)
         components = _joined(components, found)
         placed, before, turn = _placed(members, components, "bucket"), left, turn + 1
     if placed.isEmpty():
@@ -151,7 +201,7 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int, close: Close) ->
     families = connected_components(placed.join(firsts, "bucket").select("a", F.col("node").alias("b")))
     families = families.withColumnRenamed("component", "family")
     families = families.union(families.select("family", "family").distinct())
-    return _joined(components, _family_links(families, components, sets, percent))
+    return _joined(components, _family_links(families, components, sets, percent, probe))
 
 
 def classes_of(digests: DataFrame) -> DataFrame:
@@ -171,7 +221,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
 
 
 def grouped(docs: DataFrame, digests: DataFrame, members: DataFrame, make_sets: Callable, percent: int,
-            close: Close) -> DataFrame:
+            probe: Probe) -> DataFrame:
     """Components of documents whose sets are at least ``percent`` similar.
 
     ``members`` holds the buckets of the classes; ``make_sets`` turns batches of ``node`` and
@@ -184,8 +234,9 @@ def grouped(docs: DataFrame, digests: DataFrame, members: DataFrame, make_sets:
     texts = only(docs.select("doc_id", "text"), listed.select("doc_id", "text_hash", "node"), "node")
     # A row that is repeated in full would appear once per copy.
     texts = texts.groupBy("node").agg(F.any_value("text").alias("text"))
-    sets = saved(texts.mapInArrow(make_sets, "node long, sketch binary, shingles binary"), "shingle-sets")
-    components = _linked(members, sets, percent, close)
+    sets = saved(texts.mapInArrow(make_sets, "node long, sketch binary, shingles binary")
+                 .withColumn("size", (F.octet_length("shingles") / 8).cast("long")), "shingle-sets")
+    components = _linked(members, sets, percent, probe)
 
     key = ["key1", "key2"]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxstat.llm.bucket_links import classes_of, grouped, shared_buckets
+from rxstat.llm.bucket_links import Probe, classes_of, grouped, shared_buckets
 from rxstat.llm.storage import saved, text_hash
 from rxstat.llm.words import mix, shingle_hashes, slices, word_hashes
 
@@ -111,14 +111,15 @@ def _sets(size: int, count: int) -> Callable:
     return sets
 
 
-def _alike(percent: int, count: int) -> Callable:
+def _alike(percent: int, count: int) -> Probe:
     share = percent / 100
     # Six standard deviations below the threshold, so that signatures reject no true link.
     enough = (share - 6 * math.sqrt(share * (1 - share) / count)) * count
 
-    def alike(one: np.ndarray, two: np.ndarray, size_one: int, size_two: int) -> bool:
-        return np.count_nonzero(one == two) >= enough
-    return alike
+    def probe(sketches: list[np.ndarray], sizes: np.ndarray) -> Callable:
+        stacked = np.stack(sketches)
+        return lambda sketch, size: np.count_nonzero(stacked == sketch, axis=1) >= enough
+    return probe
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxstat.llm.bucket_links import classes_of, grouped, shared_buckets
+from rxstat.llm.bucket_links import Probe, classes_of, grouped, shared_buckets
 from rxstat.llm.near_dedup import distinct_shingles, set_names
 from rxstat.llm.storage import saved, text_hash
 from rxstat.llm.words import mix, slices
@@ -119,16 +119,34 @@ def folded_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.uint32)
 
 
-def differing_bits(one: np.ndarray, two: np.ndarray) -> int:
-    """The Hamming distance of two folded sketches; the longer one is folded to the other's length."""
-    short, long = sorted((one, two), key=len)
-    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+def folded_to(sketch: np.ndarray, length: int) -> np.ndarray:
+    """Sketches (the last axis) of ``length`` numbers, from ones of that length or a multiple."""
+    return np.bitwise_xor.reduce(sketch.reshape(*sketch.shape[:-1], -1, length), axis=-2)
 
 
-def _within(percent: int) -> Callable:
-    def within(one: np.ndarray, two: np.ndarray, size_one: int, size_two: int) -> bool:
-        return differing_bits(one, two) <= most_differing(size_one, size_two, percent)
-    return within
+def differing_bits(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The Hamming distance of folded sketches; the longer ones are folded to the others' length."""
+    length = min(one.shape[-1], two.shape[-1])
+    return np.bitwise_count(folded_to(one, length) ^ folded_to(two, length)).sum(axis=-1, dtype=np.int64)
+
+
+def _within(percent: int) -> Probe:
+    def probe(sketches: list[np.ndarray], sizes: np.ndarray) -> Callable:
+        lengths = np.array([len(s) for s in sketches])
+        alike = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+        stacked = {n: np.stack([sketches[i] for i in rows]) for n, rows in alike.items()}
+
+        def close(sketch: np.ndarray, size: int) -> np.ndarray:
+            found = np.zeros(len(sketches), bool)
+            for length, rows in alike.items():
+                rows_near = 100 * np.minimum(size, sizes[rows]) >= percent * np.maximum(size, sizes[rows])
+                if rows_near.any():
+                    bits = differing_bits(stacked[length][rows_near], sketch)
+                    rows = rows[rows_near]
+                    found[rows] = bits <= most_differing(size, sizes[rows], percent)
+            return found
+        return close
+    return probe
 
 
 def _digest(size: int, percent: int) -> Callable:

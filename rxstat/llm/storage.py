@@ -57,21 +57,33 @@ def _same_row(docs: DataFrame, listed: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(listed["_listed_id"]) & (texts == listed["_listed_hash"])
 
 
-def _screened(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add ``_maybe``: false for documents that are certainly not listed.
+def _slot(*key: Column) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1
 
-    Only the others have to meet the list, so their texts alone are shuffled.  The more rows are
-    listed, the more documents pass; far beyond ten million rows, all do.
-    """
-    def slot(doc_id: Column, text: Column) -> Column:
-        return F.pmod(F.xxhash64(doc_id, text), F.lit(FILTER_BITS)) + 1
 
-    marks = listed.select(slot(F.col("_listed_id"), F.col("_listed_hash")).alias("slot"))
-    marks = marks.groupBy(F.bitmap_bucket_number("slot").alias("_mark_bucket")).agg(
+def _screen(rows: DataFrame, slot: Column, listed: DataFrame, listed_slot: Column) -> DataFrame:
+    """Add ``_maybe``: false for rows whose slot no listed row has.
+
+    The more rows are listed, the more others pass; far beyond ten million rows, all do.
+    """
+    marks = listed.select(listed_slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_mark_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_marks"))
-    own = slot(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
-    position = F.bitmap_bit_position(own)
+    position = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("_marks", (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
     bit = F.pmod(F.floor(byte / F.pow(F.lit(2), position % 8)), F.lit(2)) == 1
-    met = docs.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_mark_bucket"), "left")
-    return met.select(*(docs[c] for c in docs.columns), F.coalesce(bit, F.lit(False)).alias("_maybe"))
+    met = rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("_mark_bucket"), "left")
+    return met.select(*(rows[c] for c in rows.columns), F.coalesce(bit, F.lit(False)).alias("_maybe"))
+
+
+def _screened(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``_maybe``: false for documents that are certainly not listed.
+
+    Only the others have to meet the list, so their texts alone are shuffled.
+    """
+    own = _slot(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
+    return _screen(docs, own, listed, _slot(F.col("_listed_id"), F.col("_listed_hash")))
+
+
+def likely(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is among ``nodes``, and few others; a join after it then moves little."""
+    return _screen(rows, _slot(rows["node"]), nodes, _slot(F.col("node"))).where("_maybe").drop("_maybe")
