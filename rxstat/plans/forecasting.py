@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstat.operators import forecast_reports
+from rxstat.operators import calibration
 from rxstat.operators import forecasting as fc
 from rxstat.plans.inputs import staged_rows
 from rxstat.plans.sqlbits import WITH_STAGED
@@ -155,3 +156,18 @@ def forecast_accuracy_by_horizon(spark: SparkSession, root: str) -> DataFrame:
                    .select("measure", "cutoff", "ds", "y", "yhat"),
         "seasonal_naive": fc.naive_backtest(series, folds, (), HORIZON_DAYS),
     })
+
+
+def calibrated_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of every region and substance with bounds from past errors, at each fold's cutoff and now.
+
+    The coverage measured on months after the cutoffs is written beside the forecasts.
+    """
+    staged = checkpointed(staged_rows(spark, root))
+    series = fc.monthly_series(staged, SERIES_KEYS, cpi_places=None)
+    cutoffs = _folds(fc.monthly_series(staged)).select("cutoff").union(series.select(F.max("ds")))
+    run = new_run_dir(spark, "calibrated_forecasts")
+    calibration.calibrated_forecasts(series, checkpointed(cutoffs.where("cutoff is not null")), SERIES_KEYS).write.parquet(f"{run}/forecasts")
+    forecasts = spark.read.parquet(f"{run}/forecasts")
+    calibration.measured_coverage(forecasts).write.parquet(f"{run}/coverage")
+    return forecasts
