@@ -19,13 +19,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxstat.llm.components import connected_components
 from rxstat.llm.storage import likely, only, saved
 
-BLOCK_BYTES = 8 << 20
+#: How much of a family one task compares at a time: by number of sketches, and by bytes of full sets.
+BLOCK_SKETCHES, BLOCK_BYTES = 4096, 8 << 20
 #: Members of a component from which on it may be worth trying another hub.
 LARGE = 32
 #: Takes the sketches and sizes of some sets; the result tells for the sketch and size of another one
@@ -140,16 +141,16 @@ def _lookup(percent: int) -> Callable:
     return lookup
 
 
-def _by_block(placed: DataFrame, look: Callable, schema: str) -> DataFrame:
+def _by_block(placed: DataFrame, look: Callable, schema: str, weight: Column, limit: int) -> DataFrame:
     """Apply ``look`` to blocks of a family's strays, each with every block of its members.
 
-    ``placed`` holds family, node, component, main, size and what is compared (``payload``).
+    ``placed`` holds family, node, component, main, size and what is compared (``payload``); a block's
+    rows have a total ``weight`` of about ``limit``.
     """
-    weight = F.octet_length("payload")
     away = F.col("component") != F.col("main")
     blocks = placed.groupBy("family").agg(
-        F.ceil(F.sum(weight) / BLOCK_BYTES).alias("all_blocks"),
-        F.ceil(F.sum(F.when(away, weight).otherwise(0)) / BLOCK_BYTES).alias("stray_blocks"))
+        F.ceil(F.sum(weight) / limit).alias("all_blocks"),
+        F.ceil(F.sum(F.when(away, weight).otherwise(0)) / limit).alias("stray_blocks"))
     rows = placed.join(blocks, "family")
 
     def dealt(own: str, others: str, stray: bool) -> DataFrame:
@@ -169,9 +170,10 @@ def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, p
     """Links between components of the same family (``node``, ``family``)."""
     placed = _placed(families, components, "family").drop("main_size")
     sketches = saved(placed.join(sets.select("node", "size", F.col("sketch").alias("payload")), "node"), "families")
-    live = saved(_by_block(sketches, _live(probe), "node long").distinct(), "live")
+    live = saved(_by_block(sketches, _live(probe), "node long", F.lit(1), BLOCK_SKETCHES).distinct(), "live")
     full = likely(sets.select("node", "size", F.col("shingles").alias("payload")), live)
-    return _by_block(saved(placed.join(live, "node").join(full, "node"), "families"), _lookup(percent), "a long, b long")
+    return _by_block(saved(placed.join(live, "node").join(full, "node"), "families"), _lookup(percent), "a long, b long",
+                     F.octet_length("payload"), BLOCK_BYTES)
 
 
 def _met(members: DataFrame, centre: DataFrame, turns: list[int]) -> DataFrame:
