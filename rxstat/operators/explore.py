@@ -109,11 +109,13 @@ def annual_mean_cost(explore: DataFrame) -> DataFrame:
 def year_by_region(explore: DataFrame) -> DataFrame:
     """Years as rows and regions as columns, for cost and for items.
 
-    Spellings of a region that differ in case or padding share a column.  One
+    Spellings of a region that differ in case or padding share a column, and rows
+    with a blank region have the column ``Unnamed``.  One
     pivot over the long form; Spark gathers the distinct region labels first,
     which is the only data that reaches the driver.
     """
-    cleaned = explore.withColumn("region_name", title_case(strip_ws("region_name"))).where("region_name <> ''")
+    region = title_case(strip_ws("region_name"))
+    cleaned = explore.withColumn("region_name", F.when(region == "", "Unnamed").otherwise(region))
     long = cleaned.select("year", "region_name", F.expr(
         "stack(2, 'cost', cost, 'items', CAST(items AS DOUBLE)) AS (measure, value)"))
     return long.groupBy("measure", "year").pivot("region_name").agg(F.sum("value"))
