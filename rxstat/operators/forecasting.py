@@ -10,6 +10,7 @@ Cross-validation adds the fold cutoff as a further group key.
 from __future__ import annotations
 
 import sys
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,8 @@ def seasonal_naive(series: DataFrame, keys: tuple[str, ...] = (), periods: int =
 
     Predicts every observed month and ``periods`` months after each series'
     last month.  Deterministic, so it also serves to check table assembly.
+    Predictions are decimals: as doubles, a tenth more or less than an amount
+    in pence could fall on the wrong side when rounded to pence.
     """
     group = [*keys, "measure"]
     last = series.groupBy(*group).agg(F.max("ds").alias("_last"))
@@ -111,13 +114,13 @@ def seasonal_naive(series: DataFrame, keys: tuple[str, ...] = (), periods: int =
     lagged = series.select(*group, F.add_months("ds", 12).alias("ds"), F.col("y").alias("_lag"))
     own = series.select(*group, "ds", F.col("y").alias("_own"))
     pred = calendar.join(lagged, [*group, "ds"], "left").join(own, [*group, "ds"], "left") \
-        .withColumn("yhat", F.coalesce("_lag", "_own"))
-    return pred.select(*group, "ds", "yhat", (F.col("yhat") * 0.9).alias("yhat_lower"),
-                       (F.col("yhat") * 1.1).alias("yhat_upper"))
+        .withColumn("yhat", F.coalesce("_lag", "_own").cast(DecimalType(30, 12)))
+    return pred.select(*group, "ds", "yhat", (F.col("yhat") * F.lit(Decimal("0.9"))).alias("yhat_lower"),
+                       (F.col("yhat") * F.lit(Decimal("1.1"))).alias("yhat_upper"))
 
 
 def _clip(c: Column) -> Column:
-    return F.when(c < 0, F.lit(0.0)).otherwise(c)
+    return F.when(c < 0, F.lit(0)).otherwise(c)
 
 
 def _number(c: Column, precision: int, scale: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxstat.operators import forecast_reports
 from rxstat.operators import calibration
 from rxstat.operators import forecasting as fc
-from rxstat.plans.inputs import staged_rows
+from rxstat.plans.inputs import staged_rows, written
 from rxstat.plans.sqlbits import WITH_STAGED
 from rxstat.session import checkpointed, new_run_dir
 from rxstat.sources.tables import FORECAST_STORE, read_table
@@ -51,9 +51,9 @@ def backtest_mape(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_table(spark: SparkSession, root: str) -> DataFrame:
-    """The 14-column table assembled from seasonal-naive predictions."""
+    """The 14-column table assembled from seasonal-naive predictions, which is also written."""
     series = national_series(spark, root)
-    return fc.forecast_table(series, fc.seasonal_naive(series, (), PERIODS))
+    return written(fc.forecast_table(series, fc.seasonal_naive(series, (), PERIODS)), "forecast_table")
 
 
 def _fitted_table(series: DataFrame) -> DataFrame:
@@ -127,15 +127,22 @@ def baseline_forecast_table(staged: DataFrame) -> DataFrame:
 
 
 def store_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Insert a new forecast table into a copy of the stored one, adding only absent months."""
+    """Insert a new forecast table into a copy of the stored one, adding only absent months.
+
+    The counts of inserted and skipped months are left in the table ``load_report`` beside it.
+    """
     stored = read_table(spark, root, FORECAST_STORE)
-    target = new_run_dir(spark, "store_forecast") + "/forecast"
+    run = new_run_dir(spark, "store_forecast")
+    target = f"{run}/forecast"
     stored.write.mode("errorifexists").parquet(target)
-    incoming = baseline_forecast_table(staged_rows(spark, root))
+    incoming = checkpointed(baseline_forecast_table(staged_rows(spark, root)))
     if incoming.isEmpty():
         return spark.read.parquet(target).select(*TABLE_COLUMNS)
     fresh = checkpointed(fc.insert_absent_months(incoming, spark.read.parquet(target)))
     fresh.select(*stored.columns).write.mode("append").parquet(target)
+    inserted = fresh.count()
+    spark.createDataFrame([(inserted, incoming.count() - inserted)], "months_inserted long, months_skipped long") \
+        .write.parquet(f"{run}/load_report")
     return spark.read.parquet(target).select(*TABLE_COLUMNS)
 
 

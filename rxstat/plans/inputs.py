@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxstat.operators import staging
 from rxstat.plans.sqlbits import LINES_SQL, WITH_EXPLORE, WITH_STAGED, is_miss, strip
+from rxstat.session import new_run_dir
 from rxstat.sources import landing
 from rxstat.sources.tables import FORMULARY, LANDING_FILES, RAW_ROWS, read_table
 
 
+def written(table: DataFrame, job: str, *partition_by: str) -> DataFrame:
+    """Write the table of ``job`` to a new folder below the shared one, and read it back."""
+    path = f"{new_run_dir(table.sparkSession, job)}/table"
+    table.write.partitionBy(*partition_by).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def landing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Header-matched rows of readable landing files (copies not yet removed)."""
     return landing.landing_rows(read_table(spark, root, RAW_ROWS),
@@ -27,9 +35,9 @@ def explore_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combine_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """All landing files combined into one raw table of the five required fields."""
-    return landing.combine_landing_files(read_table(spark, root, RAW_ROWS),
-                                         read_table(spark, root, LANDING_FILES))
+    """All landing files combined into one raw table of the five required fields, which is also written."""
+    return written(landing.combine_landing_files(read_table(spark, root, RAW_ROWS), read_table(spark, root, LANDING_FILES)),
+                   "combine_landing_files")
 
 
 def audit_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +47,8 @@ def audit_landing_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_prescriptions(spark: SparkSession, root: str) -> DataFrame:
-    return staged_rows(spark, root)
+    """The staged table, written in one folder per year."""
+    return written(staged_rows(spark, root), "stage_prescriptions", "year")
 
 
 def explore_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +61,8 @@ def stage_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of the raw rows staging removes, with the reason."""
-    return staging.staging_rejects(landing_rows(spark, root), read_table(spark, root, FORMULARY))
+    """Quarantine of the raw rows staging removes, with the reason; the table is also written."""
+    return written(staging.staging_rejects(landing_rows(spark, root), read_table(spark, root, FORMULARY)), "staging_rejects")
 
 
 COMBINE_LANDING_FILES_SQL = LINES_SQL

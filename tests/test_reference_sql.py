@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows, data_dir, duck
 
-MODULES = ["inputs", "profile", "reports", "explore", "kpis", "forecasts", "star", "causes", "catalog", "forecasting"]
+MODULES = ["inputs", "profile", "reports", "explore", "kpis", "forecasts", "star", "causes", "catalog", "forecasting", "prices"]
 
 
 def _cases():
