@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxstat.llm import (decontamination, exact_dedup, language_id, language_model, licenses, line_dedup,
                         mixing, near_dedup, ngram_join, secrets, sharding, source_audit)
 from rxstat.llm.storage import saved
+from rxstat.session import new_run_dir
 
 SHARDS = 8
 
@@ -17,12 +18,17 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in eight shards of near-equal bytes, numbered within each shard."""
+    """All documents in eight shards of near-equal bytes, numbered within each shard.
+
+    The slot map is stored below the shared folder, where later runs can load it and add versions.
+    """
     docs = _table(spark, root, "documents")
     records = docs.select("doc_id", sharding.record_size().alias("size"),
                           F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                           sharding.virtual_slot().alias("virtual_slot"))
-    slot_map = sharding.assign_slots(spark, sharding.slot_sizes(records), SHARDS)
+    maps = new_run_dir(spark, "slot-map")
+    sharding.store_map(sharding.assign_slots(spark, sharding.slot_sizes(records), SHARDS), maps)
+    slot_map = sharding.load_map(spark, maps)
     return sharding.number_within_shards(records, slot_map, ["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -8,7 +8,9 @@ runs as column expressions within one scan; no rows are exchanged.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +47,9 @@ RULES = [
     ("BSD-2-Clause", BSD),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+# A clause that names the licensor, over one or more lines, and the wording that stands for it in the rules.
+NAMED = (r"(?is)\bneither\W+the\W+names?\W+of\W.{1,300}?\Wnor\W+the\W+names\W+of\W+(?:its|their|the|any)\W+contributors\b",
+         "Neither the name of the copyright holder nor the names of its contributors")
 # A sentence ends at a full stop, question or exclamation mark or semicolon before white space, but
 # not after the "v." of a version, and at a line without letters and digits, such as a blank one or
 # an empty comment.  A notice may be wrapped over lines or stand on a line of its own, so texts are
@@ -84,24 +89,32 @@ def _sequence(text: Column, end: str, known: dict[str, int]) -> Column:
     return F.transform(hits, lambda s: ids[s])
 
 
+def _longer(ids: str, rules: list[tuple[str, str]], name: str) -> list[str]:
+    """The identifiers of other licences' rules that contain a rule and go on."""
+    return [other for n, other in rules if n != name and other != ids and f"|{ids}|" in f"|{other}|"]
+
+
 def find_licences(docs: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """The licences that each document names or quotes.
 
     Returns one row per document: doc_id, ``licences`` (sorted SPDX identifiers without repeats,
     empty if there are none) and ``sentence_ids``, the known sentences found.  A rule matches if
-    its sentences occur in order, whatever stands between them.  Null texts have no licence.
+    its sentences occur in order, whatever stands between them.  If another licence's rule contains it
+    and matches as well, only that one is named.  Null texts have no licence.
     """
     cut = [(name, sentences(notice)) for name, notice in with_tags(rules)]
     known = known_sentences(cut)
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), COMMENT, "")
+    text = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), COMMENT, ""), *map(F.lit, NAMED))
     found = docs.select("doc_id", _sequence(text, WRAPPED, known).alias("wrapped"),
                         _sequence(text, BY_LINE, known).alias("by_line"))
 
-    def matched(column: str, wanted: list[str]) -> Column:
-        joined = F.concat(F.lit("|"), F.array_join(column, "|"), F.lit("|"))
-        return joined.rlike(r"\|" + r"\|(?:\d+\|)*".join(str(known[s]) for s in wanted) + r"\|")
+    def matched(ids: str) -> Column:
+        pattern = r"\|" + r"\|(?:\d+\|)*".join(ids.split("|")) + r"\|"
+        return reduce(or_, (F.concat(F.lit("|"), F.array_join(c, "|"), F.lit("|")).rlike(pattern) for c in ("wrapped", "by_line")))
 
-    named = [F.when(matched("wrapped", s) | matched("by_line", s), F.lit(name)) for name, s in cut]
+    coded = [(name, "|".join(str(known[s]) for s in wanted)) for name, wanted in cut]
+    named = [F.when(reduce(lambda met, more: met & ~matched(more), _longer(ids, coded, name), matched(ids)), F.lit(name))
+             for name, ids in coded]
     any_hit = F.size("wrapped") + F.size("by_line") > 0
     none = F.array().cast("array<string>")
     return found.select(

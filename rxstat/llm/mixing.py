@@ -2,8 +2,8 @@
 
 A classifier learnt from a labelled table gives each document its probability of every domain.
 Rates between 0 and 1 are then fitted so that the expected tokens of each domain match its target:
-projected gradient descent on the squared differences.  Good text is taken whole; the targets of the
-other domains are upper bounds, so scarce poor text costs no good text.  Each step is one aggregation to a few sums;
+projected gradient descent on the squared differences.  Targets are exact shares or upper bounds; by
+default those of poor and toxic text are bounds, so scarce poor text costs no good text.  Each step is one aggregation to a few sums;
 a document's rate follows from its probabilities and these sums, so no state is kept per document.
 """
 
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from rxstat.llm.storage import saved, text_hash
 
 DOMAINS = ["good", "poor", "toxic"]
-#: Shares of the mixed corpus's tokens; all but the first are upper bounds.
+#: Shares of the mixed corpus's tokens, and the domains whose share may be smaller.
 TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
+AT_MOST = ("poor", "toxic")
 MOST_LABELLED = 20_000
 FEATURES = 1 << 15
 STEPS, TOLERANCE = 40, 2e-4
@@ -62,28 +63,32 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, most_labelled: int
     return model.transform(featured).select("doc_id", "text_hash", *keep, n_tokens, domains.alias("domains"))
 
 
-def wanted_tokens(available: list[float], weights: list[float]) -> list[float]:
+def wanted_tokens(available: list[float], weights: list[float], bounded: tuple[int, ...] = (1, 2)) -> list[float]:
     """The tokens to take of each domain, given what there is and the shares of the mix.
 
-    The first domain that has text and a share is taken whole.  Of each other one the mix holds as
-    much as there is, up to its share.
+    Domains without text or share are left out.  Those not ``bounded`` keep the proportions of their
+    shares exactly, so the scarcest one is taken whole and limits the others; if all are bounded, the
+    first is taken whole.  Of each bounded domain the mix holds as much as there is, up to its share.
     """
     held = [i for i, (a, w) in enumerate(zip(available, weights)) if a and w]
     if not held:
         return [0.0] * len(weights)
-    main, *others = held
-    tokens, share = available[main], 1 - sum(weights[i] for i in others)
+    exact = [i for i in held if i not in bounded] or held[:1]
+    others = [i for i in held if i not in exact]
+    scale = min(available[i] / weights[i] for i in exact)
+    tokens, share = scale * sum(weights[i] for i in exact), 1 - sum(weights[i] for i in others)
     for i in sorted(others, key=lambda i: available[i] / weights[i]):
         # A domain too scarce for its share is taken whole as well.
         if available[i] * share < weights[i] * tokens:
             tokens, share = tokens + available[i], share + weights[i]
-    return [a if i == main else min(a, w * tokens / share) for i, (a, w) in enumerate(zip(available, weights))]
+    return [w * scale if i in exact else min(a, w * tokens / share) for i, (a, w) in enumerate(zip(available, weights))]
 
 
-def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS, at_most: tuple[str, ...] = AT_MOST) -> DataFrame:
     """Add ``rate``, the share of a document's expected tokens in the mixed corpus.
 
-    The mixed corpus is as large as the targets allow without taking any document twice; see
+    ``targets`` are the domains' shares of the mix: upper bounds for those in ``at_most``, exact for all
+    others.  The mixed corpus is as large as they allow without taking any document twice; see
     ``wanted_tokens`` for domains with little text or none.
     """
     size = len(DOMAINS)
@@ -94,7 +99,7 @@ def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFra
         return [s or 0.0 for s in sums]
 
     available = totals(F.lit(1.0))
-    wanted = wanted_tokens(available, weights)
+    wanted = wanted_tokens(available, weights, tuple(DOMAINS.index(d) for d in at_most))
     rate, reached, before = F.lit(1.0), available, [float("inf")] * size
     for _ in range(STEPS):
         # Soft probabilities may keep a target out of reach; then the totals stop moving.

@@ -71,11 +71,12 @@ furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software."""),
     (["BSD-2-Clause"], BSD_NOTICE),
-    (["BSD-2-Clause", "BSD-3-Clause"], BSD_NOTICE + """
+    *((["BSD-3-Clause"], BSD_NOTICE + f"""
 
-3. Neither the name of the copyright holder nor the names of its
+3. Neither the name of {holder} nor the names of its
    contributors may be used to endorse or promote products derived from
-   this software without specific prior written permission."""),
+   this software without specific prior written permission.""") for holder in (
+       "the copyright holder", "the University of\n   Somewhere", "Example Inc.", "A. N. Author")),
 ]
 
 
@@ -156,6 +157,15 @@ def test_scarce_poor_text_costs_no_good_text(spark, every):
     assert all(r.rate == pytest.approx(1) for r in mixing.fit_rates(scored).collect())
 
 
+def test_exact_shares_are_met(spark):
+    rows = [(i, i, 100, [1.0, 0.0, 0.0] if i % 10 else [0.0, 1.0, 0.0]) for i in range(1000)]
+    scored = spark.createDataFrame(rows, "doc_id long, text_hash long, n_tokens long, domains array<double>")
+    rated = mixing.fit_rates(scored, {"good": 0.5, "poor": 0.5}, at_most=()).collect()
+    assert sum(r.rate for r in rated if r.doc_id % 10) == pytest.approx(100, rel=1e-2)
+    assert sum(r.rate for r in rated if r.doc_id % 10 == 0) == pytest.approx(100, rel=1e-2)
+    assert mixing.wanted_tokens([900, 100, 500], [0.4, 0.4, 0.2], (2,)) == pytest.approx([100, 100, 50])
+
+
 def test_shares_are_upper_bounds():
     assert mixing.wanted_tokens([900, 500, 10], [0.9, 0.05, 0.05]) == pytest.approx([900, 910 / 19, 10])
     assert mixing.wanted_tokens([0, 500, 10], [0.97, 0.03, 0.0]) == [0, 500, 0]
@@ -183,3 +193,15 @@ def test_shards_are_even_and_move_little(spark):
     numbered = sharding.number_within_shards(records, first, ["doc_id"]).groupBy("shard").agg(
         {"slot": "max", "*": "count"}).collect()
     assert all(r["max(slot)"] + 1 == r["count(1)"] for r in numbered)
+
+
+def test_stored_slot_maps_keep_every_version(spark, tmp_path):
+    records = spark.range(500).selectExpr("id AS doc_id", "'text' AS text").select(
+        "doc_id", sharding.virtual_slot().alias("virtual_slot"), sharding.record_size().alias("size"))
+    sizes = sharding.slot_sizes(records)
+    first = sharding.assign_slots(spark, sizes, 3)
+    sharding.store_map(first, f"{tmp_path}/maps")
+    sharding.store_map(sharding.rebalance(spark, sharding.load_map(spark, f"{tmp_path}/maps"), sizes, 4), f"{tmp_path}/maps")
+    latest, old = sharding.load_map(spark, f"{tmp_path}/maps"), sharding.load_map(spark, f"{tmp_path}/maps", 1)
+    assert {r.version for r in latest.collect()} == {2} and {r.shard for r in latest.collect()} == {0, 1, 2, 3}
+    assert sorted(old.select(*first.columns).collect()) == sorted(first.collect())
