@@ -110,7 +110,7 @@ def month_completeness(rows: DataFrame, landing_files: DataFrame, formulary: Dat
     month before the arrival times are joined.  Files without an arrival time
     count as there from the start.
     """
-    kept = dedupe_lines(keep_listed(clean_rows(rows), formulary))
+    kept = keep_listed(clean_rows(dedupe_lines(rows)), formulary)
     sums = kept.groupBy("path", "year_month").agg(
         F.sum(parse_number("items")).alias("items"), F.sum(parse_number("nic")).alias("nic"))
     day = F.date_from_unix_date(F.floor(F.unix_timestamp("arrived_at") / 86400).cast("int"))

@@ -124,3 +124,12 @@ def test_staging_does_not_depend_on_partitioning(spark, root):
     a = set(map(tuple, staging.stage(rows, formulary).collect()))
     b = set(map(tuple, staging.stage(rows.repartition(3, "line_no"), formulary).collect()))
     assert a == b
+
+
+def test_only_files_with_copies_are_shuffled_to_remove_them(spark):
+    from rxstat.sources.landing import dedupe_lines
+    lines = [("a", n, "x") for n in (-1, 0, 63, 64, 2**40)]
+    once = spark.createDataFrame(lines, "path string, line_no long, items string")
+    assert "Exchange" not in dedupe_lines(once)._jdf.queryExecution().executedPlan().toString()
+    twice = once.union(spark.createDataFrame([("b", 64, "y")] * 3 + [("b", 65, "y")], once.schema))
+    assert sorted(map(tuple, dedupe_lines(twice).collect())) == lines + [("b", 64, "y"), ("b", 65, "y")]
