@@ -122,7 +122,8 @@ def region_drug_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_forecast_table(staged: DataFrame) -> DataFrame:
     """Seasonal-naive forecast table over the history window, cost per item unrounded before display."""
-    series = fc.monthly_series(staged, (), None).where(F.col("ds").between(HISTORY_START, HISTORY_END))
+    # The table reads the series several times; written once, the raw rows are staged once.
+    series = checkpointed(fc.monthly_series(staged, (), None).where(F.col("ds").between(HISTORY_START, HISTORY_END)))
     return fc.forecast_table(series, fc.seasonal_naive(series, (), PERIODS))
 
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rxstat.session import new_run_dir
 from rxstat.operators import forecasting as fc
 from rxstat.operators import trend_model
 
@@ -136,3 +137,11 @@ def test_accuracy_by_horizon(spark):
     preds = spark.createDataFrame(rows, "measure string, cutoff date, ds date, y double, yhat double")
     got = {(r.model, r.horizon_month): (r.mape, r.n) for r in fc.accuracy_by_horizon({"m": preds}).collect()}
     assert got == {("m", 1): (10.0, 2), ("m", 2): (20.0, 1)}
+
+
+def test_baseline_table_stages_the_raw_rows_once(spark):
+    from rxstat.plans.forecasting import baseline_forecast_table
+    path = new_run_dir(spark, "test-baseline") + "/staged"
+    spark.createDataFrame([("2021-01", 2, 3.0)], "year_month string, items long, nic double").write.parquet(path)
+    table = baseline_forecast_table(spark.read.parquet(path))
+    assert table.count() == 13 and not table.inputFiles()
