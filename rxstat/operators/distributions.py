@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxstat.functions.joins import broadcast_if_small
+from rxstat.session import checkpointed
+
 BINS = 20
 #: Cells per doubling of a value; a cell then spans less than a thousandth of its values.
 CELLS = 2048
@@ -40,7 +43,10 @@ def quartiles(values: DataFrame, group: str) -> DataFrame:
     in_row = (F.col("rank") >= F.col("below")) & (F.col("rank") < F.col("below") + F.col("n"))
     held = _ranked(cells.select(group, "cell", "n"), [group], "cell").join(wanted, group).where(in_row)
     held = held.select(group, "cell", "quartile", "place", "rank", F.col("below").alias("before"))
-    near = values.withColumn("cell", _cell(F.col("value"))).join(held.select(group, "cell").distinct(), [group, "cell"])
+    # A few cells per group: sent to the values, which then stay where they are.
+    held = checkpointed(held)
+    near = values.withColumn("cell", _cell(F.col("value"))).join(
+        broadcast_if_small(held.select(group, "cell").distinct()), [group, "cell"])
     exact = _ranked(near.groupBy(group, "cell", "value").agg(F.count("*").alias("n")), [group, "cell"], "value")
     found = exact.join(held.withColumn("rank", F.col("rank") - F.col("before")), [group, "cell"]).where(in_row)
     # Each of the two neighbours of a place counts by how close it is.
@@ -56,7 +62,7 @@ def box_figures(values: DataFrame, group: str, bins: int = BINS) -> tuple[DataFr
     outlying rows.  Whiskers end at the last value within 1.5 times the box's length.  The histogram has
     ``bins`` equal bins from the least value to the greatest, or one unit around a single value.
     """
-    points = quartiles(values, group)
+    points = broadcast_if_small(checkpointed(quartiles(values, group)))
     reach = 1.5 * (F.col("q3") - F.col("q1"))
     inside = (F.col("value") >= F.col("q1") - reach - CLOSE) & (F.col("value") <= F.col("q3") + reach + CLOSE)
     spread = F.col("max") - F.col("min")

@@ -25,10 +25,9 @@ def price_distributions(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "price_distributions")
     fields = ["bnf_chemical_substance", "items", "nic"]
-    lines = landing_rows(spark, root).select("path", "line_no", *fields)
+    lines = dedupe_lines(landing_rows(spark, root).select("path", "line_no", *fields))
     for field in fields:
         lines = lines.where(~is_missing(field))
-    lines = dedupe_lines(lines)
     price = parse_number("nic").cast("double") / parse_number("items").cast("double")
     lines.where(parse_number("items") > 0).select(
         strip_ws("bnf_chemical_substance").alias("bnf_chemical_substance"), "path", "line_no", price.alias("value")
