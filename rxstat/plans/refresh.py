@@ -63,10 +63,10 @@ def monthly_refresh_run(spark: SparkSession, root: str, store: str, work: str) -
 
     def stage() -> int:
         combined = spark.read.parquet(f"{work}/combined")
-        staged = staging.stage(combined, formulary)
+        staged = staging.stage(combined, formulary, deduped=True)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy("year").parquet(f"{work}/staged")
-        staging.staging_rejects(combined, formulary).write.mode("overwrite").parquet(f"{work}/rejects")
+        staging.staging_rejects(combined, formulary, deduped=True).write.mode("overwrite").parquet(f"{work}/rejects")
         return spark.read.parquet(f"{work}/staged").count()
 
     def staged_table() -> DataFrame:
