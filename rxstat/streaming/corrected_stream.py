@@ -73,9 +73,9 @@ class CorrectedStaging:
 
 
 def run_corrected_staging(spark: SparkSession, drop_dir: str, formulary: DataFrame, state_dir: str,
-                          files_per_trigger: int | None = 8) -> None:
+                          files_per_trigger: int | None = 8, bytes_per_trigger: int | None = None) -> None:
     """Take in every delivery available in the drop folder, then stop; a later run goes on from there."""
-    query = (landed_stream(spark, drop_dir, files_per_trigger).writeStream
+    query = (landed_stream(spark, drop_dir, files_per_trigger, bytes_per_trigger).writeStream
              .foreachBatch(CorrectedStaging(spark, formulary, state_dir))
              .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -15,8 +15,10 @@ the months it touched are re-summed from the partials and written with
 dynamic partition overwrite: late files and rows of earlier months update
 their months' sums instead of being frozen.
 
-The daily ingest keeps the first staged value of each key: each run stages
-its own files and appends only keys no earlier run stored.
+The daily ingest keeps the first staged value of each key: each UTC arrival
+day is a run of its own, which stages the files of that day and appends only
+keys no earlier run stored.  A batch may hold many days; they are staged side
+by side, and of each key the first day's values are kept.
 """
 
 from __future__ import annotations
@@ -43,13 +45,19 @@ LANDED_SCHEMA = StructType(
 GRAIN = ["year_month", "region_name", "bnf_chemical_substance"]
 
 
-def landed_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming rows of the drop folder, oldest files first."""
+def landed_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int | None = None,
+                  bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming rows of the drop folder, oldest files first.
+
+    A batch has a fixed cost, so a long backlog of small files is better cut by volume than by file count.
+    """
     # Files may land with dates long past; by default the stream passes over those a week old.
     reader = (spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
               .option("maxFileAge", "36500d"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_trigger))
     return reader.parquet(drop_dir)
 
 
@@ -81,19 +89,27 @@ class RunningStaging:
         self.totals = f"{state_dir}/monthly_totals"
 
     def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Lines of landing files that no earlier batch held; notes the batch's lines."""
-        lines = batch.select("path", "line_no").distinct().withColumn("batch_id", F.lit(batch_id))
+        """Lines of landing files that no earlier batch held; notes the batch's lines.
+
+        Lines of earlier batches are only compared for files that come again.  They are merged, never
+        broadcast: a long history is small on disk, but not in memory.
+        """
+        lines = batch.select("path", "line_no").withColumn("batch_id", F.lit(batch_id))
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.taken))
         earlier = self.spark.read.schema(lines.schema).parquet(self.taken).where(F.col("batch_id") < batch_id)
+        again = checkpointed(earlier.select("path").distinct().join(batch.select("path").distinct(), "path", "left_semi"))
+        if again.isEmpty():
+            return batch
+        held = earlier.join(again, "path", "left_semi").select("path", "line_no")
         # State folders of earlier versions list whole files, without line numbers.
-        whole = earlier.where("line_no is null").select("path")
-        return batch.join(whole, "path", "left_anti").join(
-            earlier.select("path", "line_no"), ["path", "line_no"], "left_anti")
+        whole = held.where("line_no is null").select("path")
+        return batch.join(whole.hint("merge"), "path", "left_anti").join(
+            held.hint("merge"), ["path", "line_no"], "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = header_matched(self._first_deliveries(batch, batch_id))
-        kept = dedupe_lines(staging.keep_listed(staging.clean_rows(rows), self.formulary, self.listed))
+        rows = dedupe_lines(header_matched(self._first_deliveries(batch, batch_id)))
+        kept = staging.keep_listed(staging.clean_rows(rows), self.formulary, self.listed)
         sums = checkpointed(staging.sum_to_grain(kept).withColumn("batch_id", F.lit(batch_id)))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.partials))
@@ -115,10 +131,10 @@ class RunningStaging:
 
 
 def run_running_staging(spark: SparkSession, drop_dir: str, formulary: DataFrame, state_dir: str,
-                        files_per_trigger: int | None = 8) -> None:
+                        files_per_trigger: int | None = 8, bytes_per_trigger: int | None = None) -> None:
     """Process every file available in the drop folder, then stop (``availableNow``)."""
     sink = RunningStaging(spark, formulary, state_dir)
-    query = (landed_stream(spark, drop_dir, files_per_trigger).writeStream
+    query = (landed_stream(spark, drop_dir, files_per_trigger, bytes_per_trigger).writeStream
              .foreachBatch(sink)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
@@ -137,7 +153,7 @@ def read_running_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 class DailyIngest:
-    """``foreachBatch`` sink of one ingest run: stage the run's files, append only new keys."""
+    """``foreachBatch`` sink of the ingest runs: stage each day's files, append only new keys."""
 
     def __init__(self, spark: SparkSession, formulary: DataFrame, state_dir: str) -> None:
         self.spark = spark
@@ -147,26 +163,32 @@ class DailyIngest:
         self.runs = f"{state_dir}/runs"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage(header_matched(batch), self.formulary, listed=self.listed)
+        day = F.floor(F.unix_timestamp("arrived_at") / 86400).alias("day")
+        rows = dedupe_lines(header_matched(batch.withColumn("path", F.struct(day, "path"))))
+        kept = staging.keep_listed(staging.clean_rows(rows), self.formulary, self.listed)
+        by_day = staging.conform(staging.sum_to_grain(kept.withColumn("day", F.col("path.day")), "day"), "day")
+        staged = by_day.groupBy(*GRAIN).agg(F.min(F.struct("day", "year", "items", "nic")).alias("first")).select(
+            "first.day", "first.year", *GRAIN, "first.items", "first.nic")
         if _exists(self.spark, self.table):
             # A run that kept no row leaves a table without files to take the schema from.
-            schema = staged.withColumn("batch_id", F.lit(0).cast("long")).schema
+            schema = staged.drop("day").withColumn("batch_id", F.lit(0).cast("long")).schema
             earlier = self.spark.read.schema(schema).parquet(self.table).where(F.col("batch_id") < batch_id)
-            staged = staged.join(earlier.select(*GRAIN), GRAIN, "left_anti")
+            staged = staged.join(earlier.select(*GRAIN), GRAIN, "left_anti").select(*staged.columns)
         fresh = checkpointed(staged.withColumn("batch_id", F.lit(batch_id)))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fresh.drop("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.table))
-        files = batch.select("path").distinct().count()
-        report = self.spark.createDataFrame([(batch_id, files, fresh.count())],
-                                            "batch_id long, files_taken long, keys_inserted long")
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        taken = batch.select(day, "path").distinct().groupBy("day").agg(F.count("*").alias("files_taken"))
+        report = taken.join(fresh.groupBy("day").agg(F.count("*").alias("keys_inserted")), "day", "left").select(
+            F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.lit(batch_id).cast("long").alias("batch_id"),
+            "files_taken", F.coalesce("keys_inserted", F.lit(0).cast("long")).alias("keys_inserted"))
+        (report.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.runs))
-        log.info("ingest run %s: %s files taken", batch_id, files)
+        log.info("ingest batch %s: %s keys inserted", batch_id, fresh.count())
 
 
 def run_daily_ingest(spark: SparkSession, drop_dir: str, formulary: DataFrame, state_dir: str,
                      files_per_trigger: int | None = None) -> None:
-    """Take in every file landed since the last run (one run per batch), then stop."""
+    """Take in every file landed since the last run (one run per arrival day), then stop."""
     sink = DailyIngest(spark, formulary, state_dir)
     query = (landed_stream(spark, drop_dir, files_per_trigger).writeStream
              .foreachBatch(sink)
@@ -181,4 +203,5 @@ def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_ingest_runs(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Files taken and keys inserted per run: one row per batch and arrival day."""
     return spark.read.parquet(f"{state_dir}/runs")

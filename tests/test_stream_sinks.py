@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from rxstat.session import new_run_dir
 from rxstat.streaming import landing_stream as ls
 
@@ -74,3 +76,22 @@ def test_daily_ingest_first_write_wins_and_replay(spark):
     assert got == {("2021-01", "North", "Alpha"): 2, ("2021-01", "South", "Beta"): 1, ("2021-02", "North", "Alpha"): 1}
     runs = {r.batch_id: (r.files_taken, r.keys_inserted) for r in ls.read_ingest_runs(spark, state).collect()}
     assert runs == {0: (1, 2), 1: (1, 1)}
+
+
+def test_daily_ingest_keeps_the_days_of_one_batch_apart(spark):
+    state = new_run_dir(spark, "test-ingest") + "/state"
+    later = _batch(spark, LATE).withColumn("arrived_at", F.lit(TS + datetime.timedelta(days=1)))
+    ls.DailyIngest(spark, _formulary(spark), state)(_batch(spark, FIRST).union(later), 0)
+    got = {(r[1], r[2], r[3]): r[4] for r in _rows(ls.read_ingested(spark, state))}
+    assert got == {("2021-01", "North", "Alpha"): 2, ("2021-01", "South", "Beta"): 1, ("2021-02", "North", "Alpha"): 1}
+    runs = {r.day.day: (r.files_taken, r.keys_inserted) for r in ls.read_ingest_runs(spark, state).collect()}
+    assert runs == {1: (1, 2), 2: (1, 1)}
+
+
+def test_lines_of_earlier_batches_are_never_broadcast(spark):
+    sink = ls.RunningStaging(spark, _formulary(spark), new_run_dir(spark, "test-sink") + "/state")
+    sink(_batch(spark, FIRST), 0)
+    again = sink._first_deliveries(_batch(spark, FIRST[:1] + LATE), 1)
+    assert sorted(r.path for r in again.collect()) == ["f2", "f2"]
+    # Only the short list of files that came again may be.
+    assert "SortMergeJoin [path" in again._jdf.queryExecution().executedPlan().toString()
