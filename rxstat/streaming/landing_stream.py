@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from rxstat.functions.joins import broadcast_if_small
 from rxstat.functions.text import REQUIRED_FIELDS
 from rxstat.operators import staging
 from rxstat.session import checkpointed
@@ -62,11 +63,15 @@ def landed_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int | N
 
 
 def header_matched(batch: DataFrame) -> DataFrame:
-    """Rows of readable files with each required field taken by the file's header name."""
-    readable = batch.where(is_readable(batch))
-    fields = [F.when(F.array_contains(F.col("header"), h), F.col(c)).alias(c)
-              for c, h in zip(REQUIRED_FIELDS, REQUIRED_HEADER)]
-    return readable.select("path", "line_no", *fields)
+    """Rows of readable files with each required field taken by the file's header name.
+
+    Each different header is looked at once.  A look at every row's header makes the rows' code so long
+    that the JVM does not compile it.
+    """
+    headers = checkpointed(batch.where(is_readable(batch)).select("header").distinct().select(
+        "header", *[F.array_contains("header", h).alias(f"_has_{c}") for c, h in zip(REQUIRED_FIELDS, REQUIRED_HEADER)]))
+    fields = [F.when(F.col(f"_has_{c}"), F.col(c)).alias(c) for c in REQUIRED_FIELDS]
+    return batch.where("size_bytes > 0").join(broadcast_if_small(headers), "header").select("path", "line_no", *fields)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxstat.operators import explore, reports
 from rxstat.operators.quantiles import exact_quantiles
 from rxstat.sources.web import page_links
-from rxstat.streaming.landing_stream import landed_stream
+from rxstat.streaming.landing_stream import LANDED_SCHEMA, header_matched, landed_stream
 
 
 def test_malformed_and_unclosed_links():
@@ -70,3 +70,11 @@ def test_old_files_are_not_passed_over(spark, tmp_path):
     land("late", 60)
     run()
     assert {r.path for r in spark.read.parquet(out).collect()} == {"new", "late"}
+
+
+def test_headers_of_a_batch_are_not_looked_at_in_every_row(spark):
+    rows = [("a", 2, "202101", "R", "D", "1", "2", ["ITEMS", "YEAR_MONTH"], 9, None), ("b", 2, "202101", "R", "D", "1", "2", ["COUNT"], 9, None),
+            ("c", 2, "202101", "R", "D", "1", "2", ["NIC"], 0, None), ("d", 2, "202101", "R", "D", "1", "2", None, 9, None)]
+    matched = header_matched(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert [tuple(r) for r in matched.collect()] == [("a", 2, "202101", None, None, "1", None)]
+    assert "array_contains" not in matched._jdf.queryExecution().toString()
