@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxstat.operators import explore, reports
 from rxstat.operators.quantiles import exact_quantiles
+from rxstat.sources.landing import _line_blocks
 from rxstat.sources.web import page_links
 from rxstat.streaming.landing_stream import LANDED_SCHEMA, header_matched, landed_stream
 
@@ -78,3 +79,9 @@ def test_headers_of_a_batch_are_not_looked_at_in_every_row(spark):
     matched = header_matched(spark.createDataFrame(rows, LANDED_SCHEMA))
     assert [tuple(r) for r in matched.collect()] == [("a", 2, "202101", None, None, "1", None)]
     assert "array_contains" not in matched._jdf.queryExecution().toString()
+
+
+def test_distinct_lines_are_counted_in_few_groups(spark):
+    lines = spark.range(512, 1024).selectExpr("'a' path", "id line_no")
+    got = _line_blocks(lines.union(lines.where("line_no < 700"))).collect()
+    assert [(r.path, r.rows, r.lines) for r in got] == [("a", 512 + 188, 512)]
