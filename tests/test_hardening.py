@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from rxstat.operators import explore, reports
+from rxstat.operators import explore, reports, staging
 from rxstat.operators.quantiles import exact_quantiles
 from rxstat.sources.landing import _line_blocks
 from rxstat.sources.web import page_links
@@ -85,3 +85,13 @@ def test_distinct_lines_are_counted_in_few_groups(spark):
     lines = spark.range(512, 1024).selectExpr("'a' path", "id line_no")
     got = _line_blocks(lines.union(lines.where("line_no < 700"))).collect()
     assert [(r.path, r.rows, r.lines) for r in got] == [("a", 512 + 188, 512)]
+
+
+def test_staging_is_audited_in_one_scan(spark, tmp_path):
+    rows = [("a", 2, "202101", " NORTH", "D", "1", "2"), ("a", 3, "202101", "North", "D", "1", "2"), ("a", 4, "202102", "North", "D", "1", "2"),
+            ("a", 5, "202101", "North", "E", "1", "2"), ("a", 6, "202101", "North", "D", None, "2")]
+    spark.createDataFrame(rows, "path string, line_no long, year_month string, region_name string, bnf_chemical_substance string, "
+                                "items string, nic string").write.parquet(str(tmp_path / "rows"))
+    audit = staging.stage_audit(spark.read.parquet(str(tmp_path / "rows")), spark.createDataFrame([("D",)], "bnf_chemical_substance string"))
+    assert audit._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert tuple(audit.first()) == (5, 1, 1, 3, 2, 1)
