@@ -7,10 +7,10 @@ the same and never lists a bucket's pairs:
 2. A bucket's members are compared with two members, its hubs: first by a small sketch, then on the
    full sets.  Confirmed links are joined into components.  Members outside their bucket's main
    component meet new hubs from it for as long as that connects many of them.
-3. Buckets that still hold several components are joined into families where they overlap.  A family's
-   members outside its main component are compared with all others in blocks of bounded size: by
-   sketches first, then, where these leave a chance, in an index of full sets.  This finds every
-   remaining link.
+3. In buckets that still hold several components, the members outside the main component are compared
+   with all others: pair by pair in small buckets, in blocks of bounded size in large ones, by sketches
+   first, then, where these leave a chance, on the full sets.  This finds every remaining link.  Buckets
+   are never merged where they overlap: by chance most of them do in a large collection.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from rxstat.llm.components import connected_components
 from rxstat.llm.storage import likely, only, saved
 
-#: How much of a family one task compares at a time: by number of sketches, and by bytes of full sets.
+#: Members of a bucket up to which its remaining pairs are listed.
+SMALL = 32
+#: How much of a large bucket one task compares at a time: by number of sketches, and by bytes of full sets.
 BLOCK_SKETCHES, BLOCK_BYTES = 4096, 8 << 20
 #: Members of a component from which on it may be worth trying another hub.
 LARGE = 32
@@ -86,15 +88,15 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(components.toDF("a", "b").union(links))
 
 
-def _placed(nodes: DataFrame, components: DataFrame, group: str) -> DataFrame:
-    """Rows of groups that hold several components, with the row's component, the main one and its size."""
+def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows of buckets that hold several components: also the row's component, the main one, its size and the bucket's."""
     placed = nodes.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    mains = (placed.groupBy(group, "component").agg(F.count("*").alias("n"))
-             .groupBy(group).agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"),
-                                 F.max("n").alias("main_size"))
-             .where("components > 1").select(group, "main", "main_size"))
-    return saved(placed.join(mains, group), "placed")
+    mains = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.count("*").alias("components"), F.max_by("component", "n").alias("main"),
+                                    F.max("n").alias("main_size"), F.sum("n").alias("members"))
+             .where("components > 1").drop("components"))
+    return saved(placed.join(mains, "bucket"), "placed")
 
 
 def _live(probe: Probe) -> Callable:
@@ -142,37 +144,45 @@ def _lookup(percent: int) -> Callable:
 
 
 def _by_block(placed: DataFrame, look: Callable, schema: str, weight: Column, limit: int) -> DataFrame:
-    """Apply ``look`` to blocks of a family's strays, each with every block of its members.
+    """Apply ``look`` to blocks of a bucket's strays, each with every block of its members.
 
-    ``placed`` holds family, node, component, main, size and what is compared (``payload``); a block's
+    ``placed`` holds bucket, node, component, main, size and what is compared (``payload``); a block's
     rows have a total ``weight`` of about ``limit``.
     """
     away = F.col("component") != F.col("main")
-    blocks = placed.groupBy("family").agg(
+    blocks = placed.groupBy("bucket").agg(
         F.ceil(F.sum(weight) / limit).alias("all_blocks"),
         F.ceil(F.sum(F.when(away, weight).otherwise(0)) / limit).alias("stray_blocks"))
-    rows = placed.join(blocks, "family")
+    rows = placed.join(blocks, "bucket")
 
     def dealt(own: str, others: str, stray: bool) -> DataFrame:
         names = ["stray_block", "block"] if stray else ["block", "stray_block"]
         return rows.where((away if stray else F.lit(True)) & (F.col("stray_blocks") > 0)).select(
-            "family", "node", "component", "size", "payload", F.lit(stray).alias("stray"),
+            "bucket", "node", "component", "size", "payload", F.lit(stray).alias("stray"),
             F.pmod(F.xxhash64("node"), F.col(own)).alias(names[0]),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(names[1]))
 
     both = dealt("stray_blocks", "all_blocks", True).unionByName(dealt("all_blocks", "stray_blocks", False))
-    pair = ["family", "stray_block", "block"]
-    # Rows lie by family after the join above; dealt anew, the blocks of a family go to many tasks.
+    pair = ["bucket", "stray_block", "block"]
+    # Rows may lie by bucket after the join above; dealt anew, the blocks of a bucket go to many tasks.
     return both.repartition(*pair).groupBy(*pair).applyInArrow(look, schema)
 
 
-def _family_links(families: DataFrame, components: DataFrame, sets: DataFrame, percent: int, probe: Probe) -> DataFrame:
-    """Links between components of the same family (``node``, ``family``)."""
-    placed = _placed(families, components, "family").drop("main_size")
-    sketches = saved(placed.join(sets.select("node", "size", F.col("sketch").alias("payload")), "node"), "families")
+def _pairs_left(placed: DataFrame) -> DataFrame:
+    """Pairs of different components that share a small bucket."""
+    small = placed.where(f"members <= {SMALL}")
+    strays = small.where("component <> main").select("bucket", F.col("node").alias("stray"), F.col("component").alias("away"))
+    return saved(strays.join(small, "bucket").where("component <> away").select(
+        F.least("stray", "node").alias("a"), F.greatest("stray", "node").alias("b")).distinct(), "pairs-left")
+
+
+def _block_links(placed: DataFrame, sets: DataFrame, percent: int, probe: Probe) -> DataFrame:
+    """Links between components that share a large bucket."""
+    large = placed.where(f"members > {SMALL}").select("bucket", "node", "component", "main")
+    sketches = saved(large.join(sets.select("node", "size", F.col("sketch").alias("payload")), "node"), "large-buckets")
     live = saved(_by_block(sketches, _live(probe), "node long", F.lit(1), BLOCK_SKETCHES).distinct(), "live")
     full = likely(sets.select("node", "size", F.col("shingles").alias("payload")), live)
-    return _by_block(saved(placed.join(live, "node").join(full, "node"), "families"), _lookup(percent), "a long, b long",
+    return _by_block(saved(large.join(live, "node").join(full, "node"), "large-buckets"), _lookup(percent), "a long, b long",
                      F.octet_length("payload"), BLOCK_BYTES)
 
 
@@ -187,7 +197,7 @@ def _met(members: DataFrame, centre: DataFrame, turns: list[int]) -> DataFrame:
 def _linked(members: DataFrame, sets: DataFrame, percent: int, probe: Probe) -> DataFrame:
     """The components (``node``, ``component``) that all true links between members of a bucket form."""
     components = connected_components(_confirmed(_met(members, members, [0, 1]), sets, percent, probe))
-    placed, before, turn = _placed(members, components, "bucket"), None, 2
+    placed, before, turn = _placed(members, components), None, 2
     while True:
         # More hubs help only where a large component has formed.
         strays = placed.where(f"component <> main and main_size >= {LARGE}")
@@ -196,14 +206,11 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int, probe: Probe) ->
             break
         found = _confirmed(_met(strays, placed.where("component = main"), [turn]), sets, percent, probe)
         components = _joined(components, found)
-        placed, before, turn = _placed(members, components, "bucket"), left, turn + 1
+        placed, before, turn = _placed(members, components), left, turn + 1
     if placed.isEmpty():
         return components
-    firsts = placed.groupBy("bucket").agg(F.min("node").alias("a"))
-    families = connected_components(placed.join(firsts, "bucket").select("a", F.col("node").alias("b")))
-    families = families.withColumnRenamed("component", "family")
-    families = families.union(families.select("family", "family").distinct())
-    return _joined(components, _family_links(families, components, sets, percent, probe))
+    found = _confirmed(_pairs_left(placed), sets, percent, probe).union(_block_links(placed, sets, percent, probe))
+    return _joined(components, found)
 
 
 def classes_of(digests: DataFrame) -> DataFrame:

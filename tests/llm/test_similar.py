@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rxstat.llm import near_dedup, ngram_join
+from rxstat.llm import bucket_links, near_dedup, ngram_join
 
 
 def _texts():
@@ -83,3 +83,28 @@ def test_sketches_bound_the_difference():
                 bounds = np.array([0, len(one), len(one) + len(two)])
                 first, second = ngram_join.sketch_parts(np.concatenate([one, two]), bounds, 80)
                 assert len(np.intersect1d(first, second))
+
+
+def _links(spark, sets, buckets, most):
+    """Components by :mod:`rxstat.llm.bucket_links`, which may look at ``most`` sets at a time."""
+    def probe(sketches, sizes):
+        assert len(sketches) <= most
+        return lambda sketch, size: np.ones(len(sketches), bool)
+
+    rows = [(i, bytes(4), np.array(sorted(s), np.uint64).tobytes(), len(s)) for i, s in enumerate(sets)]
+    found = bucket_links._linked(spark.createDataFrame(buckets, "node long, bucket long"),
+                                 spark.createDataFrame(rows, "node long, sketch binary, shingles binary, size long"), 80, probe)
+    return {tuple(r) for r in found.collect()}
+
+
+def test_a_chain_of_buckets_is_not_compared_as_a_whole(spark):
+    sets = [{10 * i + k for k in range(5)} for i in range(60)]
+    # Each bucket has one member in common with the next.
+    assert _links(spark, sets, [(i + k, i) for i in range(59) for k in (0, 1)], most=2) == set()
+
+
+@pytest.mark.parametrize("members", [20, 80])
+def test_every_link_within_a_bucket_is_found(spark, members):
+    # Sets 2i and 2i + 1 are similar, and no others.
+    sets = [{100 * (i // 2) + k for k in range(9 + i % 2)} for i in range(members)]
+    assert _links(spark, sets, [(i, 0) for i in range(members)], members) == {(i + 1, i) for i in range(0, members, 2)}
