@@ -9,7 +9,7 @@ the same and never lists a bucket's pairs:
    component meet new hubs from it for as long as that connects many of them.
 3. In buckets that still hold several components, the members outside the main component are compared
    with all others: pair by pair in small buckets, in blocks of bounded size in large ones, by sketches
-   first, then, where these leave a chance, on the full sets.  This finds every remaining link.  Buckets
+   first, then, where these leave a chance, once on the full sets.  This finds every remaining link.  Buckets
    are never merged where they overlap: by chance most of them do in a large collection.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rxstat.llm.components import connected_components
 from rxstat.llm.storage import likely, only, saved
+from rxstat.llm.words import mix
 
 #: Members of a bucket up to which its remaining pairs are listed.
 SMALL = 32
@@ -100,19 +101,36 @@ def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _live(probe: Probe) -> Callable:
-    """The nodes of a block that may be similar to one of another component, going by the sketches."""
+    """Clumps of a block's nodes that may be similar across components, going by the sketches.
+
+    A clump is named after its nodes, not after its bucket: nodes that meet in many buckets form the same
+    clump in each, and their full sets need to be compared only once.
+    """
     def live(group: pa.Table) -> pa.Table:
         stray = group["stray"].to_numpy(zero_copy_only=False)
         node, component, size = (group[c].to_numpy() for c in ("node", "component", "size"))
         sketches = _read(group["payload"], np.uint32)
         members, found = np.flatnonzero(~stray), np.zeros(len(node), bool)
+        # A stray is also listed among the members, so a clump is told by its smallest node.
+        names, at = np.unique(node, return_inverse=True)
+        clump = np.arange(len(names))
         if len(members):
             close_to = probe([sketches[m] for m in members], size[members])
             for s in np.flatnonzero(stray):
                 close = members[close_to(sketches[s], int(size[s])) & (component[members] != component[s])]
-                found[close] = True
-                found[s] |= len(close) > 0
-        return pa.table({"node": pa.array(np.unique(node[found]))})
+                if len(close):
+                    found[close] = found[s] = True
+                    met = np.unique(clump[at[np.append(close, s)]])
+                    if len(met) > 1:
+                        clump[np.isin(clump, met)] = met[0]
+        first = np.unique(node[found], return_index=True)[1]
+        node, component, clump = node[found][first], component[found][first], clump[at[found][first]]
+        out = np.zeros((2, len(node)), np.int64)
+        for c in np.unique(clump):
+            own = clump == c
+            kinds, counts = np.unique(component[own], return_counts=True)
+            out[:, own] = [[mix(node[own].view(np.uint64)).sum().view(np.int64)], [kinds[counts.argmax()]]]
+        return pa.table({"bucket": out[0], "node": node, "component": component, "main": out[1]})
     return live
 
 
@@ -180,9 +198,10 @@ def _block_links(placed: DataFrame, sets: DataFrame, percent: int, probe: Probe)
     """Links between components that share a large bucket."""
     large = placed.where(f"members > {SMALL}").select("bucket", "node", "component", "main")
     sketches = saved(large.join(sets.select("node", "size", F.col("sketch").alias("payload")), "node"), "large-buckets")
-    live = saved(_by_block(sketches, _live(probe), "node long", F.lit(1), BLOCK_SKETCHES).distinct(), "live")
-    full = likely(sets.select("node", "size", F.col("shingles").alias("payload")), live)
-    return _by_block(saved(large.join(live, "node").join(full, "node"), "large-buckets"), _lookup(percent), "a long, b long",
+    clumps = saved(_by_block(sketches, _live(probe), "bucket long, node long, component long, main long", F.lit(1),
+                             BLOCK_SKETCHES).distinct(), "clumps")
+    full = likely(sets.select("node", "size", F.col("shingles").alias("payload")), clumps)
+    return _by_block(saved(clumps.join(full, "node"), "clump-sets"), _lookup(percent), "a long, b long",
                      F.octet_length("payload"), BLOCK_BYTES)
 
 

@@ -9,7 +9,7 @@ members.  The join uses this twice:
   one part is equal.  Of each set, only as many parts as can differ, plus one, become buckets: those
   in which most n-grams fell, as these are the least likely to be equal by chance.  As all sets
   prefer their parts in the same order, the first one that two sets share is among both choices.
-* **To dismiss candidates.**  The same bits, folded to one or two per n-gram, give a lower bound of the
+* **To dismiss candidates.**  The same bits, folded to four to eight per n-gram, give a lower bound of the
   difference by counting.  Only pairs within the allowed difference are compared in full.
 
 Sets of a few hundred n-grams or more would need hundreds of parts.  Of these sets only the first
@@ -111,8 +111,11 @@ def sketch_parts(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> list
 
 
 def folded_sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity sketch of one set, folded to a power of two of at least one bit per member."""
-    bits = max(32, 1 << (len(shingles) - 1).bit_length())
+    """The parity sketch of one set, folded to a power of two of at least four bits per member.
+
+    With fewer bits, many differing members fall on the same ones, and sets far below the threshold pass.
+    """
+    bits = max(32, 4 << (len(shingles) - 1).bit_length())
     flips = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.uint32)
 

@@ -108,3 +108,18 @@ def test_every_link_within_a_bucket_is_found(spark, members):
     # Sets 2i and 2i + 1 are similar, and no others.
     sets = [{100 * (i // 2) + k for k in range(9 + i % 2)} for i in range(members)]
     assert _links(spark, sets, [(i, 0) for i in range(members)], members) == {(i + 1, i) for i in range(0, members, 2)}
+
+
+def test_sets_that_share_many_buckets_are_compared_once(spark, monkeypatch):
+    compared, by_block = [], bucket_links._by_block
+
+    def counted(placed, *rest):
+        compared.append(placed.count())
+        return by_block(placed, *rest)
+
+    monkeypatch.setattr(bucket_links, "_by_block", counted)
+    sets = [{100 * (i // 2) + k for k in range(9 + i % 2)} for i in range(80)]
+    found = _links(spark, sets, [(i, bucket) for i in range(80) for bucket in range(5)], 80)
+    assert found == {(i + 1, i) for i in range(0, 80, 2)}
+    # Sketches are compared in every bucket, full sets in one.
+    assert compared == [400, 80]
