@@ -28,7 +28,8 @@ DELIVERIES = "file string, arrived_at timestamp, months array<string>, batch_id
 
 
 def _write(rows: DataFrame, path: str, *parts: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    # Rows of a part are brought together first; otherwise every task writes a file of its own to every part.
+    rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 class CorrectedStaging:
@@ -41,8 +42,10 @@ class CorrectedStaging:
         self.sums, self.deliveries, self.staged = (f"{state_dir}/{t}" for t in ("sums", "deliveries", "staged"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # One look at all rows tells which deliveries there are; the steps below read this short list.
+        delivered = checkpointed(batch.select(F.col("path").alias("file"), "arrived_at", "header", "size_bytes").distinct())
         delivery = F.struct(F.col("path").alias("file"), "arrived_at")
-        rows = header_matched(batch.withColumn("path", delivery))
+        rows = header_matched(batch.withColumn("path", delivery), delivered)
         kept = staging.keep_listed(staging.clean_rows(rows), self.formulary, self.listed).distinct()
         sums = checkpointed(kept.groupBy("path", *staging.GRAIN).agg(
             F.sum(parse_number("items")).alias("items_sum"), F.sum(parse_number("nic")).alias("nic_sum"))
@@ -50,12 +53,12 @@ class CorrectedStaging:
         _write(sums, self.sums, "year_month", "batch_id")
 
         months = sums.groupBy("file", "arrived_at").agg(F.collect_set("year_month").alias("months"))
-        new = batch.select(F.col("path").alias("file"), "arrived_at").distinct().join(months, ["file", "arrived_at"], "left")
+        new = delivered.select("file", "arrived_at").distinct().join(months, ["file", "arrived_at"], "left")
         _write(new.select("file", "arrived_at", F.coalesce("months", F.array().cast("array<string>")).alias("months"),
                           F.lit(batch_id).cast("long").alias("batch_id")), self.deliveries, "batch_id")
 
         known = self.spark.read.schema(DELIVERIES).parquet(self.deliveries).where(F.col("batch_id") <= batch_id)
-        replaced = known.join(batch.select(F.col("path").alias("file")).distinct(), "file", "left_semi")
+        replaced = known.join(delivered.select("file").distinct(), "file", "left_semi")
         touched = [r[0] for r in replaced.select(F.explode("months")).distinct().collect()]
         if not touched:
             return

@@ -62,13 +62,15 @@ def landed_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int | N
     return reader.parquet(drop_dir)
 
 
-def header_matched(batch: DataFrame) -> DataFrame:
+def header_matched(batch: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Rows of readable files with each required field taken by the file's header name.
 
     Each different header is looked at once.  A look at every row's header makes the rows' code so long
-    that the JVM does not compile it.
+    that the JVM does not compile it.  ``files`` may list the header and size of the batch's files, which
+    spares a search through all rows.
     """
-    headers = checkpointed(batch.where(is_readable(batch)).select("header").distinct().select(
+    files = batch if files is None else files
+    headers = checkpointed(files.where(is_readable(files)).select("header").distinct().select(
         "header", *[F.array_contains("header", h).alias(f"_has_{c}") for c, h in zip(REQUIRED_FIELDS, REQUIRED_HEADER)]))
     fields = [F.when(F.col(f"_has_{c}"), F.col(c)).alias(c) for c in REQUIRED_FIELDS]
     return batch.where("size_bytes > 0").join(broadcast_if_small(headers), "header").select("path", "line_no", *fields)

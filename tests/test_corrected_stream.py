@@ -1,10 +1,11 @@
 """A corrected delivery replaces the earlier one (deliveries made up for the test)."""
 
 import datetime
+import glob
 import tempfile
 
 from rxstat.sources.landing import REQUIRED_HEADER
-from rxstat.streaming.corrected_stream import CorrectedStaging, read_corrected, run_corrected_staging
+from rxstat.streaming.corrected_stream import CorrectedStaging, _write, read_corrected, run_corrected_staging
 from rxstat.streaming.landing_stream import LANDED_SCHEMA
 
 
@@ -38,3 +39,10 @@ def test_corrections_replace_and_withdraw(spark):
         rows.coalesce(1).write.mode("append").parquet(drop)
         run_corrected_staging(spark, drop, formulary, f"{state}/stream", 1)
         assert staged(f"{state}/stream") == wanted
+
+
+def test_each_part_is_written_as_one_file(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    _write(spark.range(400).repartition(8).selectExpr("id", "id % 5 as month", "1 as batch_id"), folder, "month", "batch_id")
+    assert len(glob.glob(f"{folder}/month=*/batch_id=1/part-*")) == 5
+    assert spark.read.parquet(folder).count() == 400
